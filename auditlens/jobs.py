@@ -9,13 +9,26 @@ the midnight after the last logged event) unless given others.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.config import DEFAULT, Settings
 from auditlens.plans import events as ev
+from auditlens.plans import groups as gr
+from auditlens.plans import users as us
+from auditlens.plans.common import as_of_date
 from auditlens.sources.tables import Tables
 
 
+def _months_before(d: date, months: int) -> date:
+    """The same day ``months`` calendar months earlier, clamped to the month's end."""
+    y, m = divmod(d.year * 12 + d.month - 1 - months, 12)
+    m += 1
+    last = [31, 29 if (y % 4 == 0 and (y % 100 != 0 or y % 400 == 0)) else 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
+    return date(y, m, min(d.day, last[m - 1]))
+
+
 def _tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)
 
@@ -38,3 +51,59 @@ def session_summary(spark: SparkSession, location: str, settings: Settings = DEF
 def session_length_distribution(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """Session counts per duration band, people versus the service account."""
     return ev.session_length_distribution(_tables(spark, location), settings)
+
+
+def user_directory(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Current main-site accounts with e-mail, group count and account times."""
+    return us.user_directory(_tables(spark, location), settings)
+
+
+def licence_change_log(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Cleaned site-role change events as licence states."""
+    return us.licence_change_log(_tables(spark, location), settings)
+
+
+def users_daily(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily licence history: one row per licensed identity and day."""
+    return us.users_daily(_tables(spark, location), settings)
+
+
+def licence_intervals(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Unbroken runs of licensed days per identity."""
+    return us.licence_intervals(_tables(spark, location), settings)
+
+
+def licence_state_as_of(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, day: date | None = None
+) -> DataFrame:
+    """Who held a licence on ``day`` (default: six months before as_of) and since when."""
+    t = _tables(spark, location)
+    if day is None:
+        end = as_of_date(t, settings)
+        day = _months_before(end, 6)
+    return us.licence_state_as_of(t, settings, day)
+
+
+def daily_licence_counts(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Licensed e-mails and accounts per day, with grants and revocations."""
+    return us.daily_licence_counts(_tables(spark, location), settings)
+
+
+def group_domain_map(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Department of each main-site group named '<department> - <role>'."""
+    return gr.group_domain_map(_tables(spark, location), settings)
+
+
+def group_change_log(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Cleaned membership change events with the group name valid at the time."""
+    return gr.group_change_log(_tables(spark, location), settings)
+
+
+def user_groups_daily(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily group memberships of the lookback calendar, as documented."""
+    return gr.user_groups_daily(_tables(spark, location), settings)
+
+
+def user_groups_daily_as_written(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily group memberships as the original statement computes them."""
+    return gr.user_groups_daily_as_written(_tables(spark, location), settings)

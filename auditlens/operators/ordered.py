@@ -114,3 +114,24 @@ def running_starts(
         (F.col("_count_before") + F.col("_count_in")).cast("long").alias(count_col),
         F.coalesce("_start_in", "_start_before", "_key_first").alias(start_col),
     )
+
+
+def running_row_number(
+    df: DataFrame, key: str, ts: str, tiebreak: str, bucket_seconds: int, out_col: str = "row_no"
+) -> DataFrame:
+    """Position of each row among its ``key``'s rows ordered by (ts, tiebreak), from 1.
+
+    The skew-safe form of ``row_number().over(partitionBy(key).orderBy(ts, tiebreak))``.
+    """
+    df, k = _key_pair(df, key, "rn")
+    df = df.withColumn(BUCKET, time_bucket(ts, bucket_seconds))
+    w = Window.partitionBy(*k, BUCKET).orderBy(F.col(ts), F.col(tiebreak))
+    df = df.withColumn("_rn_in", F.row_number().over(w))
+    summary = df.groupBy(*k, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*k).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*k, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"))
+    out = df.join(summary, on=[*k, BUCKET], how="inner")
+    return out.select(
+        *[c for c in df.columns if c not in {*k, BUCKET, "_rn_in"}],
+        (F.col("_rows_before") + F.col("_rn_in")).cast("int").alias(out_col),
+    )

@@ -24,7 +24,10 @@ def _uses(text: str) -> list[str]:
 
 
 def _body(text: str) -> str:
-    return text.strip().rstrip(";")
+    lines = text.strip().splitlines()
+    if lines and lines[0].startswith("-- uses:"):
+        lines = lines[1:]
+    return "\n".join(lines).strip().rstrip(";")
 
 
 def reference_sql(name: str) -> str:
@@ -45,7 +48,10 @@ def reference_sql(name: str) -> str:
     if not deps:
         return _body(_text(name))
     ctes = ",\n".join(f"{d} AS (\n{_body(_text(d))}\n)" for d in deps)
-    return f"WITH {ctes}\n{_body(_text(name))}"
+    final = _body(_text(name))
+    if final.lstrip().upper().startswith("WITH"):
+        final = f"SELECT * FROM (\n{final}\n) AS result"
+    return f"WITH {ctes}\n{final}"
 
 
 def available() -> list[str]:

@@ -1,0 +1,6 @@
+-- uses: licence_all_changes
+SELECT * FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_email, change_date
+                               ORDER BY change_time DESC, origin DESC, event_id DESC NULLS LAST) AS rn
+  FROM licence_all_changes
+) r WHERE rn = 1

@@ -1,0 +1,23 @@
+-- uses: membership_kept_changes
+WITH kept AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY user_email, group_name, change_date
+                                 ORDER BY change_time DESC, origin DESC, event_id DESC NULLS LAST) AS rn
+    FROM membership_kept_changes) r
+  WHERE rn = 1
+),
+grid AS (
+  SELECT f.user_email, f.group_name, CAST(c.d AS DATE) AS view_date
+  FROM (SELECT user_email, group_name, MIN(change_date) AS first_day FROM kept GROUP BY user_email, group_name) f
+  JOIN generate_series(TIMESTAMP '2024-03-01', TIMESTAMP '2025-01-01', INTERVAL 1 DAY) c(d)
+    ON CAST(c.d AS DATE) >= f.first_day
+),
+st AS (
+  SELECT g.*, k.update_type FROM grid g
+  ASOF LEFT JOIN kept k ON k.user_email = g.user_email AND k.group_name = g.group_name AND k.change_date <= g.view_date
+)
+SELECT st.view_date, i.system_user_id, i.user_email, i.user_id, i.group_name, i.group_id, st.update_type
+FROM st
+JOIN (SELECT DISTINCT user_email, group_name, group_id, system_user_id, user_id FROM membership_kept_changes) i
+  ON i.user_email = st.user_email AND i.group_name = st.group_name
+WHERE st.update_type = 'ADDED'

@@ -1,0 +1,18 @@
+-- uses: licence_kept_changes, licence_all_changes
+SELECT s.view_date, s.licence_status, i.user_email, i.system_user_id, i.user_id,
+       CAST(CASE WHEN s.view_date = DATE '2025-01-01' AND i.user_id = lo.lowest THEN 1 ELSE 0 END AS INTEGER)
+         AS current_date_flag
+FROM (
+  SELECT g.user_email, g.view_date, k.licence_status
+  FROM (
+    SELECT f.user_email, CAST(c.d AS DATE) AS view_date
+    FROM (SELECT user_email, MIN(change_date) AS first_day FROM licence_kept_changes GROUP BY user_email) f
+    JOIN generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 DAY) c(d)
+      ON CAST(c.d AS DATE) >= f.first_day
+  ) g
+  ASOF LEFT JOIN licence_kept_changes k ON k.user_email = g.user_email AND k.change_date <= g.view_date
+) s
+JOIN (SELECT DISTINCT user_email, system_user_id, user_id FROM licence_all_changes) i ON i.user_email = s.user_email
+JOIN (SELECT user_email, MIN(user_id) AS lowest FROM licence_all_changes GROUP BY user_email) lo
+  ON lo.user_email = s.user_email
+WHERE s.licence_status = 'Licenced'
