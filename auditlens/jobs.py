@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.config import DEFAULT, Settings
+from auditlens.plans import content as ct
 from auditlens.plans import events as ev
 from auditlens.plans import groups as gr
 from auditlens.plans import users as us
@@ -107,3 +108,26 @@ def user_groups_daily(spark: SparkSession, location: str, settings: Settings = D
 def user_groups_daily_as_written(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """Daily group memberships as the original statement computes them."""
     return gr.user_groups_daily_as_written(_tables(spark, location), settings)
+
+
+def content_map(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Main-site folder tree down to five levels with domain and sub-domain."""
+    return ct.content_map(_tables(spark, location), settings)
+
+
+def project_paths(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Every folder's full path at any depth, with whether its chain stays on one site."""
+    return ct.project_paths(_tables(spark, location), settings)
+
+
+def project_subtree_usage(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Accesses of each folder and of its whole subtree."""
+    return ct.project_subtree_usage(_tables(spark, location), settings)
+
+
+def unused_content(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, since: date | None = None
+) -> DataFrame:
+    """Mapped folders without access since ``since`` (default: three months before as_of)."""
+    t = _tables(spark, location)
+    return ct.unused_content(t, settings, since or _months_before(as_of_date(t, settings), 3))
