@@ -17,6 +17,8 @@ from auditlens.config import DEFAULT, Settings
 from auditlens.plans import content as ct
 from auditlens.plans import events as ev
 from auditlens.plans import groups as gr
+from auditlens.plans import metrics as mt
+from auditlens.plans import model as md
 from auditlens.plans import users as us
 from auditlens.plans.common import as_of_date
 from auditlens.sources.tables import Tables
@@ -131,3 +133,116 @@ def unused_content(
     """Mapped folders without access since ``since`` (default: three months before as_of)."""
     t = _tables(spark, location)
     return ct.unused_content(t, settings, since or _months_before(as_of_date(t, settings), 3))
+
+
+def group_history(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily memberships with the group's current name and department."""
+    return md.group_history(_tables(spark, location), settings)
+
+
+def user_history(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Licensed user-days with the account's directory entry."""
+    return md.user_history(_tables(spark, location), settings)
+
+
+def events_with_content(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Sessionized events with the domain, sub-domain and level of their folder."""
+    return md.events_with_content(_tables(spark, location), settings)
+
+
+def events_with_users(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Sessionized events marked with whether the person held a licence that day."""
+    return md.events_with_users(_tables(spark, location), settings)
+
+
+def users_with_groups(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Licensed user-days joined to that day's memberships."""
+    return md.users_with_groups(_tables(spark, location), settings)
+
+
+def domain_audience(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Licensed people per day in a department that owns a top-level folder."""
+    return md.domain_audience(_tables(spark, location), settings)
+
+
+def access_count(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Access KPI: daily views, exports and subscriptions."""
+    return mt.access_count(_tables(spark, location), settings)
+
+
+def engagement_pct(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Engagement KPI: monthly share of licensed people who accessed content."""
+    return mt.engagement_pct(_tables(spark, location), settings)
+
+
+def user_activity(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Accesses, sessions, active days and last access per licensed person."""
+    return mt.user_activity(_tables(spark, location), settings)
+
+
+def user_day_engagement(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per licensed person-day: accesses, sessions and whether they engaged."""
+    return mt.user_day_engagement(_tables(spark, location), settings)
+
+
+def content_usage(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Accesses and users per workbook and month, with its domain."""
+    return mt.content_usage(_tables(spark, location), settings)
+
+
+def domain_penetration(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly share of a department's audience that used its content."""
+    return mt.domain_penetration(_tables(spark, location), settings)
+
+
+def department_engagement(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly engaged share of licensed department members."""
+    return mt.department_engagement(_tables(spark, location), settings)
+
+
+def access_by_department(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly accesses and users per department of the person."""
+    return mt.access_by_department(_tables(spark, location), settings)
+
+
+def idle_licences(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """People licensed on the as_of day without access in the last 90 days."""
+    return mt.idle_licences(_tables(spark, location), settings)
+
+
+def daily_active_users(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily, 7-day and 28-day active people."""
+    return mt.daily_active_users(_tables(spark, location), settings)
+
+
+def retention_cohorts(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly retention of first-activity cohorts."""
+    return mt.retention_cohorts(_tables(spark, location), settings)
+
+
+def new_vs_returning_users(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Weekly first-time versus returning people."""
+    return mt.new_vs_returning_users(_tables(spark, location), settings)
+
+
+def access_heatmap(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Accesses by weekday and hour."""
+    return mt.access_heatmap(_tables(spark, location), settings)
+
+
+def top_views_per_domain(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The ten most accessed views of each content domain."""
+    return mt.top_views_per_domain(_tables(spark, location), settings)
+
+
+def view_reach(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per view: span of use, accesses, users and returning share."""
+    return mt.view_reach(_tables(spark, location), settings)
+
+
+def unused_workbooks(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, since: date | None = None
+) -> DataFrame:
+    """Known workbooks without access since ``since`` (default: three months before as_of)."""
+    t = _tables(spark, location)
+    return mt.unused_workbooks(t, settings, since or _months_before(as_of_date(t, settings), 3))

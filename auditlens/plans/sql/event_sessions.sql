@@ -1,32 +1,3 @@
-SELECT event_id, system_user_id, user_id, user_email, event_type, event_time, event_date,
-       prev_event_time, next_event_time, actor_site_id, project_name, project_id,
-       workbook_name, workbook_id, view_name, view_id, datasource_hist_id, login_count,
-       CAST((epoch_us(MIN(event_time) OVER (PARTITION BY system_user_id, login_count)) + 999999) // 1000000 AS VARCHAR)
-         || COALESCE(CAST(system_user_id AS VARCHAR), '') AS session_id
-FROM (
-  SELECT *,
-         CAST(COUNT(CASE WHEN event_type = 'Login' OR prev_event_time IS NULL
-                         OR event_time - prev_event_time > INTERVAL 30 MINUTE THEN 1 END)
-           OVER (PARTITION BY system_user_id ORDER BY event_time
-                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS login_count
-  FROM (
-    SELECT *,
-           LAG(event_time) OVER (PARTITION BY user_email ORDER BY event_time, event_id) AS prev_event_time,
-           LEAD(event_time) OVER (PARTITION BY user_email ORDER BY event_time, event_id) AS next_event_time
-    FROM (
-      SELECT e.id AS event_id, hu.system_user_id, hu.user_id, su.email AS user_email,
-             t.name AS event_type, e.created_at AS event_time, CAST(e.created_at AS DATE) AS event_date,
-             e.hist_actor_site_id AS actor_site_id, hp.name AS project_name, hp.project_id,
-             hw.name AS workbook_name, hw.workbook_id, hv.name AS view_name, hv.view_id,
-             e.hist_datasource_id AS datasource_hist_id, e.historical_event_type_id AS event_type_id
-      FROM (SELECT DISTINCT * FROM historical_events) e
-      JOIN historical_event_types t ON t.type_id = e.historical_event_type_id AND t.action_type = 'Access'
-      LEFT JOIN hist_users hu ON hu.id = e.hist_actor_user_id
-      LEFT JOIN system_users su ON su.id = hu.system_user_id
-      LEFT JOIN hist_projects hp ON hp.id = e.hist_project_id
-      LEFT JOIN hist_workbooks hw ON hw.id = e.hist_workbook_id
-      LEFT JOIN hist_views hv ON hv.id = e.hist_view_id
-      WHERE e.hist_target_site_id = 5 OR e.hist_target_site_id IS NULL
-    ) a
-  ) n
-) c
+-- uses: sessionized_events
+SELECT event_id, system_user_id, user_id, user_email, event_type, event_time, event_date, prev_event_time, next_event_time, actor_site_id, project_name, project_id, workbook_name, workbook_id, view_name, view_id, datasource_hist_id, login_count, session_id
+FROM sessionized_events
