@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.config import DEFAULT, Settings
+from auditlens.plans import audit as au
 from auditlens.plans import content as ct
 from auditlens.plans import events as ev
 from auditlens.plans import groups as gr
@@ -246,3 +247,88 @@ def unused_workbooks(
     """Known workbooks without access since ``since`` (default: three months before as_of)."""
     t = _tables(spark, location)
     return mt.unused_workbooks(t, settings, since or _months_before(as_of_date(t, settings), 3))
+
+
+def dedupe_events(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The audit log with repeated deliveries removed."""
+    return au.dedupe_events(_tables(spark, location), settings)
+
+
+def event_type_mix(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly events per type and target site, unknown types included."""
+    return au.event_type_mix(_tables(spark, location), settings)
+
+
+def failure_rate_by_view(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Share of failed accesses per view."""
+    return au.failure_rate_by_view(_tables(spark, location), settings)
+
+
+def view_load_percentiles(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Exact nearest-rank load-time percentiles per view."""
+    return au.view_load_percentiles(_tables(spark, location), settings)
+
+
+def approx_view_load_percentiles(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Approximate load-time percentiles per view."""
+    return au.approx_view_load_percentiles(_tables(spark, location), settings)
+
+
+def subscription_load(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Hourly load of subscription e-mails and exports."""
+    return au.subscription_load(_tables(spark, location), settings)
+
+
+def admin_activity(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly administrative actions per actor."""
+    return au.admin_activity(_tables(spark, location), settings)
+
+
+def extract_refresh_health(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Extract refresh runs, failures and median duration per data source."""
+    return au.extract_refresh_health(_tables(spark, location), settings)
+
+
+def publish_activity(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Monthly publications per content domain next to its accesses."""
+    return au.publish_activity(_tables(spark, location), settings)
+
+
+def late_arrivals(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per event day: rows that arrived after newer rows, and how late."""
+    return au.late_arrivals(_tables(spark, location), settings)
+
+
+def quarantine_bad_events(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Events that break a validation rule, one row per rule."""
+    return au.quarantine_bad_events(_tables(spark, location), settings)
+
+
+def data_quality_report(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Counts of each known kind of dirt in the log and repository."""
+    return au.data_quality_report(_tables(spark, location), settings)
+
+
+def licence_reconciliation(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Accounts whose role disagrees with the last logged licence change."""
+    return au.licence_reconciliation(_tables(spark, location), settings)
+
+
+def membership_reconciliation(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Memberships that disagree with the last logged add or remove."""
+    return au.membership_reconciliation(_tables(spark, location), settings)
+
+
+def login_reconciliation(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Stored last login against the last logged Login per account."""
+    return au.login_reconciliation(_tables(spark, location), settings)
+
+
+def user_identity_map(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """People across e-mails, system users and accounts."""
+    return au.user_identity_map(_tables(spark, location), settings)
+
+
+def group_rename_history(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Groups that carried several names, with changes per name."""
+    return au.group_rename_history(_tables(spark, location), settings)
