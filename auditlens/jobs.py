@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.config import DEFAULT, Settings
+from auditlens.plans import approximate as ap
 from auditlens.plans import audit as au
 from auditlens.plans import content as ct
 from auditlens.plans import events as ev
@@ -332,3 +333,28 @@ def user_identity_map(spark: SparkSession, location: str, settings: Settings = D
 def group_rename_history(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """Groups that carried several names, with changes per name."""
     return au.group_rename_history(_tables(spark, location), settings)
+
+
+def membership_intervals(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Unbroken runs of membership days per member and group."""
+    return gr.membership_intervals(_tables(spark, location), settings)
+
+
+def group_size_daily(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Members per group name and day over the lookback calendar."""
+    return gr.group_size_daily(_tables(spark, location), settings)
+
+
+def approx_daily_active_users(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Estimated distinct active people per day."""
+    return ap.approx_daily_active_users(_tables(spark, location), settings)
+
+
+def approx_view_reach(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Estimated distinct people per view, with exact accesses."""
+    return ap.approx_view_reach(_tables(spark, location), settings)
+
+
+def heavy_hitter_views(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Views taking at least 0.1% of all view accesses."""
+    return ap.heavy_hitter_views(_tables(spark, location), settings)

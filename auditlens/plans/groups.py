@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from auditlens.config import Settings
 from auditlens.functions.text import domain_of, has_delimiter
 from auditlens.functions.time import day_of
-from auditlens.operators.history import clamp_intervals, expand_days, keep_one_per_day, validity_intervals
+from auditlens.operators.history import (
+    clamp_intervals,
+    expand_days,
+    keep_one_per_day,
+    runs_of_days,
+    validity_intervals,
+)
 from auditlens.operators.ordered import running_row_number
 from auditlens.plans.common import as_of_date, distinct_events
 from auditlens.sources.tables import Tables
@@ -154,3 +160,19 @@ def user_groups_daily_as_written(tables: Tables, settings: Settings) -> DataFram
     spans = clamp_intervals(spans, cal_start, end).select(*KEY, "valid_from", "valid_to")
     rows = expand_days(spans.join(identities, KEY), "view_date", partition_keys=KEY)
     return rows.withColumn("update_type", F.lit(ADDED)).select(*USER_GROUPS_DAILY_COLUMNS)
+
+
+def membership_intervals(tables: Tables, settings: Settings) -> DataFrame:
+    """Unbroken runs of membership days per identity and group."""
+    return runs_of_days(user_groups_daily(tables, settings), IDENTITY, "view_date").select(
+        *IDENTITY, "valid_from", "valid_to", "days"
+    )
+
+
+def group_size_daily(tables: Tables, settings: Settings) -> DataFrame:
+    """Members, accounts and group ids per group name and day."""
+    return user_groups_daily(tables, settings).groupBy("view_date", "group_name").agg(
+        F.count_distinct("user_email").alias("members"),
+        F.count_distinct("user_id").alias("accounts"),
+        F.count_distinct("group_id").alias("group_ids"),
+    )
