@@ -21,9 +21,11 @@ from auditlens.plans import events as ev
 from auditlens.plans import groups as gr
 from auditlens.plans import metrics as mt
 from auditlens.plans import model as md
+from auditlens.plans import publish as pb
 from auditlens.plans import users as us
 from auditlens.plans.common import as_of_date
-from auditlens.sources.tables import Tables
+from auditlens.session import output_dir
+from auditlens.sources.tables import Tables, load_report
 
 
 def _months_before(d: date, months: int) -> date:
@@ -358,3 +360,29 @@ def approx_view_reach(spark: SparkSession, location: str, settings: Settings = D
 def heavy_hitter_views(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """Views taking at least 0.1% of all view accesses."""
     return ap.heavy_hitter_views(_tables(spark, location), settings)
+
+
+def load_sources(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Read the twelve repository tables with declared schemas, expose each as a view, report counts."""
+    t = _tables(spark, location)
+    t.register()
+    return load_report(t)
+
+
+def register_views(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Expose every model dataset as a named view; returns the list of views."""
+    return pb.register_views(_tables(spark, location), settings)
+
+
+def nightly_refresh(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """Recompute and publish the whole usage model; returns each dataset's published row count."""
+    return pb.nightly_refresh(_tables(spark, location), settings, out_dir or output_dir(spark))
+
+
+def department_extracts(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """Write one folder of access events per content domain; returns the rows as written."""
+    return pb.department_extracts(_tables(spark, location), settings, out_dir or output_dir(spark))

@@ -28,3 +28,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+OUTPUT_DIR_SETTING = "spark.auditlens.output.dir"
+
+
+def output_dir(spark: SparkSession) -> str:
+    """Where published tables go: ``spark.auditlens.output.dir``, else the warehouse folder."""
+    configured = spark.conf.get(OUTPUT_DIR_SETTING, None)
+    if configured:
+        return configured
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/auditlens"
