@@ -3,8 +3,8 @@
 ``Window.partitionBy(key).orderBy(ts)`` sends every row of a key to one task;
 a service account that makes a third of the log would then be sorted by a
 single core. These operators partition by (key, time bucket) instead, compute
-the window inside each bucket, and repair the first and last row of every
-bucket from a per-bucket summary that is small (one row per key and bucket).
+the window inside each bucket, and repair what crosses bucket borders from
+data that is small: at most a few rows per key and bucket.
 Results equal the unbucketed windows exactly, ties included.
 
 Keys may be null; all null keys form one group, as in a SQL window. The key is
@@ -14,6 +14,7 @@ same columns the rows are already partitioned by.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -44,6 +45,11 @@ def neighbour_times(
 ) -> DataFrame:
     """Add the previous and next ``ts`` of the same ``key``, ordered by (ts, tiebreak).
 
+    Inside a bucket the neighbours come from the bucket's own window. Only a
+    bucket's first and last rows can have neighbours in another bucket; those
+    boundary rows (at most two per key and bucket) are ordered per key in a
+    second, small window and put back beside the interior rows.
+
     With ``drop_repeated`` rows whose ``tiebreak`` equals that of the row before
     them are removed first: repeated deliveries of one event are identical, so
     they meet in the same bucket and are dropped without a separate shuffle.
@@ -58,20 +64,19 @@ def neighbour_times(
             .drop("_prev_tb")
         )
     df = df.withColumn("_prev_in", F.lag(ts).over(w)).withColumn("_next_in", F.lead(ts).over(w))
+    keep = [c for c in df.columns if c not in {*k, BUCKET, "_prev_in", "_next_in"}]
+    edge = F.col("_prev_in").isNull() | F.col("_next_in").isNull()
 
-    summary = df.groupBy(*k, BUCKET).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
-    wb = Window.partitionBy(*k).orderBy(BUCKET)
-    summary = summary.select(
-        *k, BUCKET,
-        F.lag("_last").over(wb).alias("_prev_bucket"),
-        F.lead("_first").over(wb).alias("_next_bucket"),
+    interior = df.filter(~edge).select(
+        *keep, F.col("_prev_in").alias(prev_col), F.col("_next_in").alias(next_col)
     )
-    out = df.join(summary, on=[*k, BUCKET], how="inner")
-    return out.select(
-        *[c for c in df.columns if c not in {*k, BUCKET, "_prev_in", "_next_in"}],
-        F.coalesce("_prev_in", "_prev_bucket").alias(prev_col),
-        F.coalesce("_next_in", "_next_bucket").alias(next_col),
+    wb = Window.partitionBy(*k).orderBy(BUCKET, ts, tiebreak)
+    boundary = df.filter(edge).select(
+        *keep,
+        F.coalesce(F.col("_prev_in"), F.lag(ts).over(wb)).alias(prev_col),
+        F.coalesce(F.col("_next_in"), F.lead(ts).over(wb)).alias(next_col),
     )
+    return interior.unionByName(boundary)
 
 
 def running_starts(
@@ -96,6 +101,9 @@ def running_starts(
     start_ts = F.when(F.col("_is_start"), F.col(ts))
     w = Window.partitionBy(*k, BUCKET).orderBy(F.col(ts))
     df = df.withColumn("_count_in", F.count(start_ts).over(w)).withColumn("_start_in", F.max(start_ts).over(w))
+    # The bucketed rows feed both the per-bucket summary and the final join;
+    # keeping them avoids computing the whole input twice.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
 
     summary = df.groupBy(*k, BUCKET).agg(
         F.count(start_ts).alias("_n"), F.max(start_ts).alias("_last_start"), F.min(ts).alias("_first")
@@ -126,7 +134,7 @@ def running_row_number(
     df, k = _key_pair(df, key, "rn")
     df = df.withColumn(BUCKET, time_bucket(ts, bucket_seconds))
     w = Window.partitionBy(*k, BUCKET).orderBy(F.col(ts), F.col(tiebreak))
-    df = df.withColumn("_rn_in", F.row_number().over(w))
+    df = df.withColumn("_rn_in", F.row_number().over(w)).persist(StorageLevel.MEMORY_AND_DISK)
     summary = df.groupBy(*k, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*k).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*k, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"))

@@ -15,7 +15,7 @@ def resolve_as_of(tables: Tables, settings: Settings) -> datetime:
     """The configured ``as_of``, or the midnight after the last logged event."""
     if settings.as_of is not None:
         return settings.as_of
-    last = tables.historical_events.agg(F.max("created_at").alias("m")).first()["m"]
+    last = tables.log_bounds()[1]
     if last is None:
         raise ValueError("the audit log is empty; set Settings.as_of explicitly")
     return datetime.combine(last.date() + timedelta(days=1), time())
@@ -35,6 +35,9 @@ def distinct_events(tables: Tables, *columns: str) -> DataFrame:
     return tables.historical_events.select(*cols).dropDuplicates(["id"])
 
 
-def log_start(tables: Tables) -> DataFrame:
-    """One row holding the earliest ``created_at`` of the whole log as ``log_start``."""
-    return tables.historical_events.agg(F.min("created_at").alias("log_start"))
+def log_start(tables: Tables) -> datetime:
+    """Earliest ``created_at`` of the whole log, over every site and type."""
+    start = tables.log_bounds()[0]
+    if start is None:
+        raise ValueError("the audit log is empty")
+    return start

@@ -120,16 +120,19 @@ def event_sessions(tables: Tables, settings: Settings) -> DataFrame:
     return sessionized_events(tables, settings).select(*EVENT_SESSIONS_COLUMNS)
 
 
-def access_rows(tables: Tables, settings: Settings) -> DataFrame:
-    """Sessionized events that are accesses (not logins), with their ``access_kind``."""
+def access_kinds(df: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``access_kind`` (view, export, subscription) from ``event_type_id``; null for logins."""
     kinds = settings.access_kinds
     kind = F.lit(None).cast("string")
     for type_id in sorted(kinds, reverse=True):
         kind = F.when(F.col("event_type_id") == type_id, F.lit(kinds[type_id])).otherwise(kind)
-    return (
-        sessionized_events(tables, settings)
-        .filter(F.col("event_type_id").isin(settings.access_type_ids))
-        .withColumn("access_kind", kind)
+    return df.withColumn("access_kind", kind)
+
+
+def access_rows(tables: Tables, settings: Settings) -> DataFrame:
+    """Sessionized events that are accesses (not logins), with their ``access_kind``."""
+    return access_kinds(
+        sessionized_events(tables, settings).filter(F.col("event_type_id").isin(settings.access_type_ids)), settings
     )
 
 

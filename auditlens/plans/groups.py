@@ -30,7 +30,7 @@ from auditlens.operators.history import (
     validity_intervals,
 )
 from auditlens.operators.ordered import running_row_number
-from auditlens.plans.common import as_of_date, distinct_events
+from auditlens.plans.common import as_of_date, distinct_events, log_start
 from auditlens.sources.tables import Tables
 
 ADDED, REMOVED = "ADDED", "REMOVED"
@@ -82,7 +82,7 @@ def group_change_log(tables: Tables, settings: Settings) -> DataFrame:
 
 def membership_changes(tables: Tables, settings: Settings) -> DataFrame:
     """Change rows keyed by (e-mail, group name): events plus seeds at the start of the log."""
-    start = tables.historical_events.agg(F.min("created_at").alias("t")).first()["t"]
+    start = log_start(tables)
     log = group_change_log(tables, settings).filter(F.col("user_email").isNotNull() & F.col("group_name").isNotNull())
     cols = ["update_type", *IDENTITY, "change_time", "origin", "event_id"]
     events = log.select("update_type", *IDENTITY, "change_time", F.lit(EVENT).alias("origin"), "event_id")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from auditlens.config import Settings
 from auditlens.functions.time import month_start, week_start
-from auditlens.plans.common import as_of_date
+from auditlens.plans.common import as_of_date, log_start
 from auditlens.plans.content import content_map
-from auditlens.plans.events import access_rows, sessionized_events
+from auditlens.plans.events import access_events, access_kinds, access_rows, sessionized_events
 from auditlens.plans.model import domain_audience, users_with_groups
 from auditlens.plans.users import users_daily
 from auditlens.sources.tables import Tables
@@ -34,9 +34,14 @@ def _person_days(acc: DataFrame) -> DataFrame:
     )
 
 
-def access_count(tables: Tables, settings: Settings) -> DataFrame:
-    """Daily accesses split into views, exports and subscriptions, with distinct users."""
-    acc = access_rows(tables, settings)
+def daily_access_counts(tables: Tables, settings: Settings) -> DataFrame:
+    """Daily accesses split into views, exports and subscriptions, with distinct users.
+
+    Needs no sessions: the access events are deduplicated by id and counted,
+    so the same function serves the batch KPI and the incremental one.
+    """
+    acc = access_kinds(access_events(tables, settings), settings).filter(F.col("access_kind").isNotNull())
+    acc = acc.dropDuplicates(["event_id"]).withColumn("event_date", F.col("event_time").cast("date"))
     return acc.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("accesses"),
         F.count_if(F.col("access_kind") == "view").alias("views"),
@@ -46,6 +51,11 @@ def access_count(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
+def access_count(tables: Tables, settings: Settings) -> DataFrame:
+    """Access KPI: daily views, exports and subscriptions on the main site."""
+    return daily_access_counts(tables, settings)
+
+
 def engagement_pct(tables: Tables, settings: Settings) -> DataFrame:
     """Monthly share of licensed people who accessed content on a licensed day."""
     licensed = users_daily(tables, settings).select("system_user_id", "view_date").distinct()
@@ -230,7 +240,7 @@ def _calendar(spark, start: date, end: date, name: str) -> DataFrame:
 
 def activity_calendar(tables: Tables, settings: Settings) -> tuple[date, date]:
     """First day of the log and the last day before as_of."""
-    first = tables.historical_events.agg(F.min("created_at").alias("t")).first()["t"].date()
+    first = log_start(tables).date()
     return first, as_of_date(tables, settings) - timedelta(days=1)
 
 

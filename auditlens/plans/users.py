@@ -23,7 +23,7 @@ from auditlens.operators.history import (
     validity_intervals,
 )
 from auditlens.operators.ordered import running_row_number
-from auditlens.plans.common import as_of_date, distinct_events, resolve_as_of
+from auditlens.plans.common import as_of_date, distinct_events, log_start, resolve_as_of
 from auditlens.sources.tables import Tables
 
 LICENSED, UNLICENSED = "Licenced", "Unlicenced"
@@ -99,7 +99,7 @@ def _licensed_accounts(tables: Tables, settings: Settings) -> DataFrame:
 def licence_changes(tables: Tables, settings: Settings) -> DataFrame:
     """All change rows keyed by e-mail: events, the as_of anchor and the seeds."""
     as_of = resolve_as_of(tables, settings)
-    start = tables.historical_events.agg(F.min("created_at").alias("t")).first()["t"]
+    start = log_start(tables)
     log = licence_change_log(tables, settings)
     cols = ["licence_status", "user_email", "system_user_id", "user_id", "change_time", "origin", "event_id"]
     events = log.select(*cols[:5], F.lit(EVENT).alias("origin"), "event_id")

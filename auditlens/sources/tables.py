@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, StructType
@@ -32,15 +30,23 @@ def _check_schema(name: str, stored: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+# Paths whose stored schema was already checked in this application.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table from ``location`` with its declared schema.
 
     The stored schema is checked first (only the file footers are read), so a
     missing or mistyped column fails the job instead of turning into nulls.
+    Each path is checked once per application.
     """
     path = f"{location.rstrip('/')}/{name}.parquet"
     declared = SCHEMAS[name]
-    _check_schema(name, spark.read.parquet(path).schema, declared)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED:
+        _check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -67,15 +73,28 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """A copy whose ``name`` table is ``df`` (for example, a log landed in batches)."""
+        other = Tables(self.spark, self.location)
+        other._cache = dict(self._cache)
+        other._cache[name] = df
+        return other
+
     def register(self) -> None:
         """Expose every table as a temporary view under its own name."""
         for name in TABLE_NAMES:
             self.table(name).createOrReplaceTempView(name)
 
-    @cached_property
-    def log_start(self):
-        """Earliest ``created_at`` of the whole log, all sites and types (one row)."""
-        return self.historical_events.agg(F.min("created_at").alias("log_start"))
+    def log_bounds(self):
+        """Earliest and latest ``created_at`` of the whole log, read once per application."""
+        key = (self.spark.sparkContext.applicationId, self.location)
+        if key not in _LOG_BOUNDS:
+            row = self.historical_events.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
+            _LOG_BOUNDS[key] = (row["lo"], row["hi"])
+        return _LOG_BOUNDS[key]
+
+
+_LOG_BOUNDS: dict[tuple[str, str], tuple] = {}
 
 
 def load_report(tables: Tables) -> DataFrame:
