@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlens.config import DEFAULT, Settings
 from auditlens.plans import approximate as ap
+from auditlens.plans import audience as ad
 from auditlens.plans import audit as au
 from auditlens.plans import content as ct
 from auditlens.plans import events as ev
@@ -22,6 +23,7 @@ from auditlens.plans import groups as gr
 from auditlens.plans import metrics as mt
 from auditlens.plans import model as md
 from auditlens.plans import publish as pb
+from auditlens.plans import trends as tr
 from auditlens.plans import users as us
 from auditlens.plans.common import as_of_date
 from auditlens.session import output_dir
@@ -386,3 +388,28 @@ def department_extracts(
 ) -> DataFrame:
     """Write one folder of access events per content domain; returns the rows as written."""
     return pb.department_extracts(_tables(spark, location), settings, out_dir or output_dir(spark))
+
+
+def workbook_co_usage(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Workbook pairs sharing at least three people, with Jaccard similarity."""
+    return ad.workbook_co_usage(_tables(spark, location), settings)
+
+
+def similar_workbooks(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Workbook pairs with strongly overlapping audiences, found by MinHash banding."""
+    return ad.similar_workbooks(_tables(spark, location), settings)
+
+
+def content_communities(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Communities of workbooks connected through shared audiences."""
+    return ad.content_communities(_tables(spark, location), settings)
+
+
+def access_anomalies(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Domain-days whose accesses spike above the previous four weeks."""
+    return tr.access_anomalies(_tables(spark, location), settings)
+
+
+def access_forecast(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Daily accesses per content domain for the last month, forecast from the months before it."""
+    return tr.access_forecast(_tables(spark, location), settings)
