@@ -20,6 +20,7 @@ from auditlens.plans import audit as au
 from auditlens.plans import content as ct
 from auditlens.plans import events as ev
 from auditlens.plans import groups as gr
+from auditlens.plans import learning as ml
 from auditlens.plans import metrics as mt
 from auditlens.plans import model as md
 from auditlens.plans import publish as pb
@@ -413,3 +414,18 @@ def access_anomalies(spark: SparkSession, location: str, settings: Settings = DE
 def access_forecast(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """Daily accesses per content domain for the last month, forecast from the months before it."""
     return tr.access_forecast(_tables(spark, location), settings)
+
+
+def licence_churn_prediction(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Churn risk of active licensed people for the last quarter."""
+    return ml.licence_churn_prediction(_tables(spark, location), settings)
+
+
+def workbook_recommendations(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Ten unopened workbooks per active person, from co-usage."""
+    return ml.workbook_recommendations(_tables(spark, location), settings)
+
+
+def user_segments(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Usage segments of licensed people by k-means on activity profiles."""
+    return ml.user_segments(_tables(spark, location), settings)

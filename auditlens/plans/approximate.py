@@ -2,6 +2,8 @@
 
 Distinct counts use HyperLogLog++ sketches, which merge across tasks, so a
 day or view with any number of accesses costs a fixed few kilobytes of state.
+At 1% relative error the sketch has 16384 registers, which keeps small
+counts (a quiet day, a rarely used view) exact in practice.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from auditlens.plans.metrics import activity_calendar
 from auditlens.sources.tables import Tables
 
 
-def approx_daily_active_users(tables: Tables, settings: Settings, rsd: float = 0.02) -> DataFrame:
+def approx_daily_active_users(tables: Tables, settings: Settings, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct active people per day; 0 on days without access."""
     first, last = activity_calendar(tables, settings)
     est = (
@@ -31,7 +33,7 @@ def approx_daily_active_users(tables: Tables, settings: Settings, rsd: float = 0
     )
 
 
-def approx_view_reach(tables: Tables, settings: Settings, rsd: float = 0.02) -> DataFrame:
+def approx_view_reach(tables: Tables, settings: Settings, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct people per view in one pass, with exact access counts."""
     return (
         access_rows(tables, settings)

@@ -9,12 +9,13 @@ from auditlens.config import Settings
 from auditlens.operators.graph import connected_components
 from auditlens.operators.pairs import co_membership, minhash_candidates, minhash_signatures
 from auditlens.plans.events import access_rows
+from auditlens.session import materialize
 from auditlens.sources.tables import Tables
 
 
 def workbook_audiences(tables: Tables, settings: Settings) -> DataFrame:
     """Distinct (workbook_id, system_user_id) of access rows."""
-    return (
+    return materialize(
         access_rows(tables, settings)
         .filter(F.col("workbook_id").isNotNull() & F.col("system_user_id").isNotNull())
         .select("workbook_id", "system_user_id")
@@ -24,7 +25,7 @@ def workbook_audiences(tables: Tables, settings: Settings) -> DataFrame:
 
 def workbook_co_usage(tables: Tables, settings: Settings, min_common: int = 3) -> DataFrame:
     """Workbook pairs sharing at least ``min_common`` people, with their Jaccard similarity."""
-    aud = workbook_audiences(tables, settings).persist()
+    aud = workbook_audiences(tables, settings)
     sizes = aud.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = co_membership(aud, "workbook_id", "system_user_id", min_common)
     out = (
@@ -51,7 +52,7 @@ def similar_workbooks(
     """
     aud = workbook_audiences(tables, settings)
     sizes = aud.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_users)
-    aud = aud.join(sizes.select("workbook_id"), "workbook_id").persist()
+    aud = materialize(aud.join(sizes.select("workbook_id"), "workbook_id"))
     cands = minhash_candidates(minhash_signatures(aud, "workbook_id", "system_user_id", num_hashes), num_hashes,
                                rows_per_band)
     ua = aud.select(F.col("workbook_id").alias("item_a"), "system_user_id")

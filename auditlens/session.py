@@ -39,3 +39,14 @@ def output_dir(spark: SparkSession) -> str:
     if configured:
         return configured
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/auditlens"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate feeds several branches of a plan: each branch
+    then starts from the written rows instead of repeating, and re-planning,
+    the whole computation behind them. The copy survives executor loss.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
