@@ -14,12 +14,12 @@ same columns the rows are already partitioned by.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from auditlens.functions.time import time_bucket
+from auditlens.session import materialize
 
 BUCKET = "_bucket"
 
@@ -102,8 +102,8 @@ def running_starts(
     w = Window.partitionBy(*k, BUCKET).orderBy(F.col(ts))
     df = df.withColumn("_count_in", F.count(start_ts).over(w)).withColumn("_start_in", F.max(start_ts).over(w))
     # The bucketed rows feed both the per-bucket summary and the final join;
-    # keeping them avoids computing the whole input twice.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # writing them once avoids computing the whole input twice.
+    df = materialize(df)
 
     summary = df.groupBy(*k, BUCKET).agg(
         F.count(start_ts).alias("_n"), F.max(start_ts).alias("_last_start"), F.min(ts).alias("_first")
@@ -134,7 +134,7 @@ def running_row_number(
     df, k = _key_pair(df, key, "rn")
     df = df.withColumn(BUCKET, time_bucket(ts, bucket_seconds))
     w = Window.partitionBy(*k, BUCKET).orderBy(F.col(ts), F.col(tiebreak))
-    df = df.withColumn("_rn_in", F.row_number().over(w)).persist(StorageLevel.MEMORY_AND_DISK)
+    df = materialize(df.withColumn("_rn_in", F.row_number().over(w)))
     summary = df.groupBy(*k, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*k).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*k, BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"))
