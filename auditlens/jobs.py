@@ -26,7 +26,7 @@ from auditlens.plans import model as md
 from auditlens.plans import publish as pb
 from auditlens.plans import trends as tr
 from auditlens.plans import users as us
-from auditlens.plans.common import as_of_date
+from auditlens.plans.common import as_of_date, sorted_output
 from auditlens.session import output_dir
 from auditlens.sources.tables import Tables, load_report
 
@@ -43,9 +43,12 @@ def _tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)
 
 
-def event_sessions(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+def event_sessions(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, ordered: bool = False
+) -> DataFrame:
     """Sessionized fact table: each distinct main-site access event with its session."""
-    return ev.event_sessions(_tables(spark, location), settings)
+    df = ev.event_sessions(_tables(spark, location), settings)
+    return sorted_output(df, "system_user_id", "event_time") if ordered else df
 
 
 def sessionize_by_user(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -73,9 +76,12 @@ def licence_change_log(spark: SparkSession, location: str, settings: Settings =
     return us.licence_change_log(_tables(spark, location), settings)
 
 
-def users_daily(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+def users_daily(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, ordered: bool = False
+) -> DataFrame:
     """Daily licence history: one row per licensed identity and day."""
-    return us.users_daily(_tables(spark, location), settings)
+    df = us.users_daily(_tables(spark, location), settings)
+    return sorted_output(df, "user_email", "view_date") if ordered else df
 
 
 def licence_intervals(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -109,9 +115,12 @@ def group_change_log(spark: SparkSession, location: str, settings: Settings = DE
     return gr.group_change_log(_tables(spark, location), settings)
 
 
-def user_groups_daily(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+def user_groups_daily(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, ordered: bool = False
+) -> DataFrame:
     """Daily group memberships of the lookback calendar, as documented."""
-    return gr.user_groups_daily(_tables(spark, location), settings)
+    df = gr.user_groups_daily(_tables(spark, location), settings)
+    return sorted_output(df, "user_email", "group_name", "view_date") if ordered else df
 
 
 def user_groups_daily_as_written(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:

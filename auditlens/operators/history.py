@@ -76,3 +76,43 @@ def runs_of_days(df: DataFrame, keys: list[str], day: str) -> DataFrame:
     )
     out = marked.groupBy(*keys, "_island").agg(F.min(day).alias("valid_from"), F.max(day).alias("valid_to"))
     return out.drop("_island").withColumn("days", (F.datediff("valid_to", "valid_from") + 1).cast("int"))
+
+
+def opening_state(
+    changes: DataFrame, keys: list[str], seq_col: str, state_col: str, off_value: str, on_value: str,
+    at, extra: dict[str, Column] | None = None,
+) -> DataFrame:
+    """An ``on`` row at ``at`` for every key whose first change (``seq_col`` == 1) turns it off.
+
+    A key first seen being switched off must have been on before; the log
+    cannot say since when, so it is taken as on from the start of the log.
+    """
+    first_off = changes.filter((F.col(seq_col) == 1) & (F.col(state_col) == off_value))
+    return first_off.withColumn(state_col, F.lit(on_value)).withColumn("change_time", F.lit(at)).withColumns(
+        extra or {}
+    )
+
+
+def seed_unchanged(current: DataFrame, changes: DataFrame, keys: list[str], state_col: str, on_value: str,
+                   at, extra: dict[str, Column] | None = None) -> DataFrame:
+    """An ``on`` row at ``at`` for every current row whose keys never appear among ``changes``."""
+    return (
+        current.join(changes.select(*keys).distinct(), keys, "left_anti")
+        .withColumn(state_col, F.lit(on_value))
+        .withColumn("change_time", F.lit(at))
+        .withColumns(extra or {})
+    )
+
+
+def anchor_current(current: DataFrame, state_col: str, on_value: str, as_of,
+                   extra: dict[str, Column] | None = None) -> DataFrame:
+    """An ``on`` row at ``as_of`` for every current row: the state the repository shows now."""
+    return current.withColumn(state_col, F.lit(on_value)).withColumn("change_time", F.lit(as_of)).withColumns(
+        extra or {}
+    )
+
+
+def flag_day(day: Column, on: date | Column, member: Column, lowest: Column) -> Column:
+    """1 on ``on`` for the row whose ``member`` is the key's ``lowest``; 0 elsewhere."""
+    target = on if isinstance(on, Column) else F.lit(on)
+    return ((day == target) & (member == lowest)).cast("int")

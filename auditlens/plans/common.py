@@ -41,3 +41,29 @@ def log_start(tables: Tables) -> datetime:
     if start is None:
         raise ValueError("the audit log is empty")
     return start
+
+
+def sorted_output(df: DataFrame, *columns: str) -> DataFrame:
+    """Order rows ascending with nulls last, as the original statements present them.
+
+    Opt-in: sorting is a global range shuffle, worth paying only when a
+    consumer needs ordered files or an ordered listing.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+
+
+PERIODS = ("day", "week", "month", "all")
+
+
+def period_start(day, period: str):
+    """The first day of the reporting period holding ``day`` (a date column)."""
+    col = F.col(day) if isinstance(day, str) else day
+    if period == "day":
+        return col.cast("date")
+    if period == "week":
+        return F.trunc(col.cast("date"), "week")
+    if period == "month":
+        return F.trunc(col.cast("date"), "month")
+    if period == "all":
+        return F.lit(None).cast("date")
+    raise ValueError(f"period must be one of {PERIODS}")

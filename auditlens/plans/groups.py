@@ -26,7 +26,9 @@ from auditlens.operators.history import (
     clamp_intervals,
     expand_days,
     keep_one_per_day,
+    opening_state,
     runs_of_days,
+    seed_unchanged,
     validity_intervals,
 )
 from auditlens.operators.ordered import running_row_number
@@ -86,10 +88,8 @@ def membership_changes(tables: Tables, settings: Settings) -> DataFrame:
     log = group_change_log(tables, settings).filter(F.col("user_email").isNotNull() & F.col("group_name").isNotNull())
     cols = ["update_type", *IDENTITY, "change_time", "origin", "event_id"]
     events = log.select("update_type", *IDENTITY, "change_time", F.lit(EVENT).alias("origin"), "event_id")
-    opened = log.filter((F.col("change_seq") == 1) & (F.col("update_type") == REMOVED)).select(
-        F.lit(ADDED).alias("update_type"), *IDENTITY, F.lit(start).alias("change_time"),
-        F.lit(SEED).alias("origin"), F.lit(None).cast("long").alias("event_id"),
-    )
+    seed_cols = {"origin": F.lit(SEED), "event_id": F.lit(None).cast("long")}
+    opened = opening_state(log, KEY, "change_seq", "update_type", REMOVED, ADDED, start, seed_cols).select(*cols)
     current = (
         tables.group_users.filter(F.col("site_id") == settings.site_id)
         .select("user_id", "group_id")
@@ -99,10 +99,7 @@ def membership_changes(tables: Tables, settings: Settings) -> DataFrame:
         .join(tables.site_groups.select(F.col("id").alias("group_id"), F.col("name").alias("group_name")), "group_id")
         .filter(F.col("user_email").isNotNull() & F.col("group_name").isNotNull())
     )
-    unchanged = current.join(log.select(*KEY).distinct(), KEY, "left_anti").select(
-        F.lit(ADDED).alias("update_type"), *IDENTITY, F.lit(start).alias("change_time"),
-        F.lit(SEED).alias("origin"), F.lit(None).cast("long").alias("event_id"),
-    )
+    unchanged = seed_unchanged(current, log, KEY, "update_type", ADDED, start, seed_cols).select(*cols)
     return (
         events.unionByName(opened).unionByName(unchanged)
         .select(*cols)

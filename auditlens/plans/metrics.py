@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from auditlens.config import Settings
 from auditlens.functions.time import month_start, week_start
-from auditlens.plans.common import as_of_date, log_start
+from auditlens.plans.common import as_of_date, log_start, period_start
 from auditlens.plans.content import content_map
 from auditlens.plans.events import access_events, access_kinds, access_rows, sessionized_events
 from auditlens.plans.model import domain_audience, users_with_groups
@@ -34,15 +34,22 @@ def _person_days(acc: DataFrame) -> DataFrame:
     )
 
 
-def daily_access_counts(tables: Tables, settings: Settings) -> DataFrame:
-    """Daily accesses split into views, exports and subscriptions, with distinct users.
+def daily_access_counts(
+    tables: Tables, settings: Settings, by: tuple[str, ...] = (), period: str = "day"
+) -> DataFrame:
+    """Accesses per period (and per ``by`` columns) split into views, exports and subscriptions.
 
     Needs no sessions: the access events are deduplicated by id and counted,
-    so the same function serves the batch KPI and the incremental one.
+    so the same function serves the batch KPI and the incremental one. The
+    period column is ``event_date`` for days and ``period_start`` otherwise;
+    ``by`` may name any column of the access events (project_id, workbook_id,
+    view_id, actor_site_id, ...).
     """
     acc = access_kinds(access_events(tables, settings), settings).filter(F.col("access_kind").isNotNull())
-    acc = acc.dropDuplicates(["event_id"]).withColumn("event_date", F.col("event_time").cast("date"))
-    return acc.groupBy("event_date").agg(
+    acc = acc.dropDuplicates(["event_id"])
+    label = "event_date" if period == "day" else "period_start"
+    acc = acc.withColumn(label, period_start(F.col("event_time"), period))
+    return acc.groupBy(label, *by).agg(
         F.count(F.lit(1)).alias("accesses"),
         F.count_if(F.col("access_kind") == "view").alias("views"),
         F.count_if(F.col("access_kind") == "export").alias("exports"),
@@ -51,9 +58,9 @@ def daily_access_counts(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def access_count(tables: Tables, settings: Settings) -> DataFrame:
-    """Access KPI: daily views, exports and subscriptions on the main site."""
-    return daily_access_counts(tables, settings)
+def access_count(tables: Tables, settings: Settings, by: tuple[str, ...] = (), period: str = "day") -> DataFrame:
+    """Access KPI: views, exports and subscriptions on the main site, daily by default."""
+    return daily_access_counts(tables, settings, by, period)
 
 
 def engagement_pct(tables: Tables, settings: Settings) -> DataFrame:
@@ -120,22 +127,28 @@ def user_day_engagement(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def content_usage(tables: Tables, settings: Settings) -> DataFrame:
-    """Accesses and distinct users per workbook and month, with the workbook's domain."""
-    acc = access_rows(tables, settings).filter(F.col("workbook_id").isNotNull()).withColumn(
-        "month", month_start("event_date")
+def content_usage(
+    tables: Tables, settings: Settings, level: str = "workbook_id", period: str = "month"
+) -> DataFrame:
+    """Accesses and distinct users per content item (``level``) and period, with its domain.
+
+    ``level`` is workbook_id, view_id, project_id or datasource_hist_id. When
+    an item's rows carry several projects in a period, the domain is that of
+    its most frequent project (ties to the smaller project id).
+    """
+    label = "month" if period == "month" else "period_start"
+    acc = access_rows(tables, settings).filter(F.col(level).isNotNull()).withColumn(
+        label, period_start("event_date", period)
     )
-    totals = acc.groupBy("month", "workbook_id").agg(
+    totals = acc.groupBy(label, level).agg(
         F.count(F.lit(1)).alias("accesses"), F.count_distinct("system_user_id").alias("users")
     )
-    by_project = acc.groupBy("month", "workbook_id", "project_id").agg(F.count(F.lit(1)).alias("n"))
-    top = Window.partitionBy("month", "workbook_id").orderBy(F.col("n").desc(), F.col("project_id").asc_nulls_last())
+    by_project = acc.groupBy(label, level, "project_id").agg(F.count(F.lit(1)).alias("n"))
+    top = Window.partitionBy(label, level).orderBy(F.col("n").desc(), F.col("project_id").asc_nulls_last())
     main = by_project.withColumn("_r", F.row_number().over(top)).filter(F.col("_r") == 1)
-    cmap = content_map(tables, settings).select("project_id", "project_domain")
-    main = main.join(cmap, "project_id", "left").select("month", "workbook_id", "project_domain")
-    return totals.join(main, ["month", "workbook_id"]).select(
-        "month", "workbook_id", "project_domain", "accesses", "users"
-    )
+    cmap = content_map(tables, settings).select(F.col("project_id").alias("_pid"), "project_domain")
+    main = main.join(cmap, main["project_id"] == cmap["_pid"], "left").select(label, level, "project_domain")
+    return totals.join(main, [label, level]).select(label, level, "project_domain", "accesses", "users")
 
 
 def _access_domains(tables: Tables, settings: Settings) -> DataFrame:

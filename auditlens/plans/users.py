@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from auditlens.config import Settings
 from auditlens.functions.time import day_of
 from auditlens.operators.history import (
+    anchor_current,
     clamp_intervals,
     expand_days,
+    flag_day,
     keep_one_per_day,
+    opening_state,
     runs_of_days,
+    seed_unchanged,
     validity_intervals,
 )
 from auditlens.operators.ordered import running_row_number
@@ -101,21 +105,16 @@ def licence_changes(tables: Tables, settings: Settings) -> DataFrame:
     as_of = resolve_as_of(tables, settings)
     start = log_start(tables)
     log = licence_change_log(tables, settings)
-    cols = ["licence_status", "user_email", "system_user_id", "user_id", "change_time", "origin", "event_id"]
-    events = log.select(*cols[:5], F.lit(EVENT).alias("origin"), "event_id")
+    seed_cols = {"origin": F.lit(SEED), "event_id": F.lit(None).cast("long")}
+    events = log.withColumn("origin", F.lit(EVENT))
     accounts = _licensed_accounts(tables, settings)
-    anchor = accounts.select(
-        F.lit(LICENSED).alias("licence_status"), "user_email", "system_user_id", "user_id",
-        F.lit(as_of).alias("change_time"), F.lit(ANCHOR).alias("origin"), F.lit(None).cast("long").alias("event_id"),
-    )
-    unchanged = accounts.join(log.select("system_user_id").distinct(), "system_user_id", "left_anti").select(
-        F.lit(LICENSED).alias("licence_status"), "user_email", "system_user_id", "user_id",
-        F.lit(start).alias("change_time"), F.lit(SEED).alias("origin"), F.lit(None).cast("long").alias("event_id"),
-    )
-    opened = log.filter((F.col("change_seq") == 1) & (F.col("licence_status") == UNLICENSED)).select(
-        F.lit(LICENSED).alias("licence_status"), "user_email", "system_user_id", "user_id",
-        F.lit(start).alias("change_time"), F.lit(SEED).alias("origin"), F.lit(None).cast("long").alias("event_id"),
-    )
+    anchor = anchor_current(accounts, "licence_status", LICENSED, as_of,
+                            {"origin": F.lit(ANCHOR), "event_id": F.lit(None).cast("long")})
+    unchanged = seed_unchanged(accounts, log, ["system_user_id"], "licence_status", LICENSED, start, seed_cols)
+    opened = opening_state(log, ["user_email"], "change_seq", "licence_status", UNLICENSED, LICENSED, start,
+                           seed_cols)
+    cols = ["licence_status", "user_email", "system_user_id", "user_id", "change_time", "origin", "event_id"]
+    events, anchor, unchanged, opened = (d.select(*cols) for d in (events, anchor, unchanged, opened))
     return (
         events.unionByName(anchor).unionByName(unchanged).unionByName(opened)
         .filter(F.col("user_email").isNotNull())
@@ -145,7 +144,7 @@ def users_daily(tables: Tables, settings: Settings) -> DataFrame:
         "view_date",
         partition_keys=["user_email"],
     )
-    flag = ((F.col("view_date") == F.lit(end)) & (F.col("user_id") == F.col("_lowest_user"))).cast("int")
+    flag = flag_day(F.col("view_date"), end, F.col("user_id"), F.col("_lowest_user"))
     return rows.select(
         "view_date", "licence_status", "user_email", "system_user_id", "user_id", flag.alias("current_date_flag")
     )
