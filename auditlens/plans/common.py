@@ -67,3 +67,19 @@ def period_start(day, period: str):
     if period == "all":
         return F.lit(None).cast("date")
     raise ValueError(f"period must be one of {PERIODS}")
+
+
+def shared(tables: Tables, settings: Settings, plan):
+    """``plan(tables, settings)`` written once per job and reused by every later caller.
+
+    Metrics that relate the same dataset to itself (a licence history joined
+    to accesses matched through the same history) would otherwise plan and
+    run it once per use. The first call checkpoints it to the shared folder.
+    """
+    from auditlens.session import materialize
+
+    key = (plan.__module__, plan.__qualname__, repr(settings))
+    memo = tables.__dict__.setdefault("_shared", {})
+    if key not in memo:
+        memo[key] = materialize(plan(tables, settings))
+    return memo[key]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from auditlens.config import Settings
 from auditlens.functions.time import day_of, epoch_seconds_ceil, micros_between
 from auditlens.operators.ordered import neighbour_times, running_starts
+from auditlens.plans.common import shared
 from auditlens.sources.tables import Tables
 
 EVENT_SESSIONS_COLUMNS = [
@@ -117,7 +118,7 @@ def sessionized_events(tables: Tables, settings: Settings) -> DataFrame:
 
 def event_sessions(tables: Tables, settings: Settings) -> DataFrame:
     """The sessionized fact table, one row per distinct access event."""
-    return sessionized_events(tables, settings).select(*EVENT_SESSIONS_COLUMNS)
+    return shared(tables, settings, sessionized_events).select(*EVENT_SESSIONS_COLUMNS)
 
 
 def access_kinds(df: DataFrame, settings: Settings) -> DataFrame:
@@ -130,9 +131,14 @@ def access_kinds(df: DataFrame, settings: Settings) -> DataFrame:
 
 
 def access_rows(tables: Tables, settings: Settings) -> DataFrame:
-    """Sessionized events that are accesses (not logins), with their ``access_kind``."""
+    """Sessionized events that are accesses (not logins), with their ``access_kind``.
+
+    The sessionized events are written once per job and shared by every
+    metric branch that reads them.
+    """
     return access_kinds(
-        sessionized_events(tables, settings).filter(F.col("event_type_id").isin(settings.access_type_ids)), settings
+        shared(tables, settings, sessionized_events).filter(F.col("event_type_id").isin(settings.access_type_ids)),
+        settings,
     )
 
 
@@ -143,7 +149,7 @@ def sessionize_by_user(tables: Tables, settings: Settings) -> DataFrame:
     key, split by time bucket, so the busiest account is spread over many tasks.
     """
     ev = (
-        sessionized_events(tables, settings)
+        shared(tables, settings, sessionized_events)
         .filter(F.col("system_user_id").isNotNull())
         .select("event_id", "system_user_id", "event_time", "event_type", "event_type_id")
     )
@@ -169,7 +175,7 @@ def sessionize_by_user(tables: Tables, settings: Settings) -> DataFrame:
 def session_summary(tables: Tables, settings: Settings) -> DataFrame:
     """One row per (system user, session) with its span, length and event counts."""
     sess = sessionize_by_user(tables, settings)
-    workbooks = sessionized_events(tables, settings).select("event_id", "workbook_id")
+    workbooks = shared(tables, settings, sessionized_events).select("event_id", "workbook_id")
     rows = sess.join(workbooks, "event_id", "left")
     view_types = [t for t, k in settings.access_kinds.items() if k == "view"]
     out = rows.groupBy("system_user_id", "session_no").agg(

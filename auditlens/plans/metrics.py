@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from auditlens.config import Settings
 from auditlens.functions.time import month_start, week_start
-from auditlens.plans.common import as_of_date, log_start, period_start
+from auditlens.plans.common import as_of_date, log_start, period_start, shared
 from auditlens.plans.content import content_map
 from auditlens.plans.events import access_events, access_kinds, access_rows, sessionized_events
 from auditlens.plans.model import domain_audience, users_with_groups
@@ -65,7 +65,7 @@ def access_count(tables: Tables, settings: Settings, by: tuple[str, ...] = (), p
 
 def engagement_pct(tables: Tables, settings: Settings) -> DataFrame:
     """Monthly share of licensed people who accessed content on a licensed day."""
-    licensed = users_daily(tables, settings).select("system_user_id", "view_date").distinct()
+    licensed = shared(tables, settings, users_daily).select("system_user_id", "view_date").distinct()
     active = _person_days(access_rows(tables, settings)).select(
         "system_user_id", F.col("event_date").alias("view_date")
     )
@@ -85,7 +85,7 @@ def engagement_pct(tables: Tables, settings: Settings) -> DataFrame:
 
 def user_activity(tables: Tables, settings: Settings) -> DataFrame:
     """Accesses, sessions, active days and last access per licensed person, idle ones included."""
-    licensed = users_daily(tables, settings).groupBy("system_user_id").agg(
+    licensed = shared(tables, settings, users_daily).groupBy("system_user_id").agg(
         F.count_distinct("view_date").alias("licensed_days")
     )
     acc = access_rows(tables, settings).groupBy("system_user_id").agg(
@@ -93,7 +93,7 @@ def user_activity(tables: Tables, settings: Settings) -> DataFrame:
         F.count_distinct("event_date").alias("active_days"),
         F.max("event_time").alias("last_access"),
     )
-    sessions = sessionized_events(tables, settings).groupBy("system_user_id").agg(
+    sessions = shared(tables, settings, sessionized_events).groupBy("system_user_id").agg(
         F.count_distinct("login_count").alias("sessions")
     )
     out = licensed.join(acc, "system_user_id", "left").join(sessions, "system_user_id", "left")
@@ -109,10 +109,10 @@ def user_activity(tables: Tables, settings: Settings) -> DataFrame:
 
 def user_day_engagement(tables: Tables, settings: Settings) -> DataFrame:
     """Per licensed person-day: accesses, sessions touched and whether they engaged."""
-    licensed = users_daily(tables, settings).select("view_date", "system_user_id").distinct()
+    licensed = shared(tables, settings, users_daily).select("view_date", "system_user_id").distinct()
     acc = _person_days(access_rows(tables, settings)).withColumnRenamed("event_date", "view_date")
     sessions = (
-        sessionized_events(tables, settings)
+        shared(tables, settings, sessionized_events)
         .filter(F.col("system_user_id").isNotNull())
         .groupBy("system_user_id", F.col("event_date").alias("view_date"))
         .agg(F.count_distinct("login_count").alias("sessions"))
@@ -168,7 +168,7 @@ def _access_domains(tables: Tables, settings: Settings) -> DataFrame:
 def domain_penetration(tables: Tables, settings: Settings) -> DataFrame:
     """Monthly share of each department's licensed audience that used the department's content."""
     audience = domain_audience(tables, settings)
-    accounts = users_daily(tables, settings).select("system_user_id", "view_date", "user_id").distinct()
+    accounts = shared(tables, settings, users_daily).select("system_user_id", "view_date", "user_id").distinct()
     used = (
         _access_domains(tables, settings)
         .withColumnRenamed("event_date", "view_date")
@@ -233,7 +233,7 @@ def idle_licences(tables: Tables, settings: Settings, window_days: int = 90) ->
     """People licensed on the as_of day without any access in the last ``window_days`` days."""
     end = as_of_date(tables, settings)
     start = end - timedelta(days=window_days)
-    daily = users_daily(tables, settings)
+    daily = shared(tables, settings, users_daily)
     today = daily.filter(F.col("view_date") == F.lit(end)).select("user_email", "system_user_id").distinct()
     acc = access_rows(tables, settings).filter(F.col("system_user_id").isNotNull())
     recent = acc.filter(F.col("event_date").between(F.lit(start), F.lit(end))).select("system_user_id").distinct()

@@ -13,6 +13,7 @@ from auditlens.config import Settings
 from auditlens.plans.content import content_map
 from auditlens.plans.events import event_sessions
 from auditlens.plans.groups import group_domain_map, user_groups_daily
+from auditlens.plans.common import shared
 from auditlens.plans.users import user_directory, users_daily
 from auditlens.sources.tables import Tables
 
@@ -52,7 +53,7 @@ def events_with_content(tables: Tables, settings: Settings) -> DataFrame:
 
 def licensed_person_days(tables: Tables, settings: Settings) -> DataFrame:
     """Distinct (system_user_id, view_date) holding a licence."""
-    return users_daily(tables, settings).select("system_user_id", "view_date").distinct()
+    return shared(tables, settings, users_daily).select("system_user_id", "view_date").distinct()
 
 
 def events_with_users(tables: Tables, settings: Settings) -> DataFrame:
@@ -70,9 +71,9 @@ def events_with_users(tables: Tables, settings: Settings) -> DataFrame:
 def users_with_groups(tables: Tables, settings: Settings) -> DataFrame:
     """Licensed user-days joined to the same day's memberships, one row per membership."""
     domains = F.broadcast(group_domain_map(tables, settings).select("group_id", "group_domain"))
-    groups = user_groups_daily(tables, settings).select("user_id", "view_date", "group_name", "group_id")
+    groups = shared(tables, settings, user_groups_daily).select("user_id", "view_date", "group_name", "group_id")
     return (
-        users_daily(tables, settings)
+        shared(tables, settings, users_daily)
         .select("view_date", "user_id", "system_user_id", "user_email")
         .join(groups, ["user_id", "view_date"], "left")
         .join(domains, "group_id", "left")
