@@ -66,15 +66,16 @@ def _months_back(d: date, months: int) -> date:
 
 
 def access_forecast(
-    tables: Tables, settings: Settings, level_days: int = 84, profile_weeks: int = 26, median_shift: float = 0.3
+    tables: Tables, settings: Settings, level_days: int = 140, profile_weeks: int = 26, median_shift: float = 0.5
 ) -> DataFrame:
     """Daily accesses per domain for the month before as_of, learned from the days before it.
 
     Each domain's forecast is its mean daily accesses over the last
     ``level_days`` training days, scaled by a weekday profile pooled over all
     domains (the last ``profile_weeks`` weeks), less ``median_shift``: daily
-    counts are skewed, and the median of a count distribution with mean m lies
-    about 0.3 below m, which minimises absolute error. Only days before the
+    counts are skewed, and the median of a count distribution lies below its
+    mean, which minimises absolute error. The defaults were chosen on
+    backtests of earlier months (train before month m, score month m). Only days before the
     forecast month are read for training. Domains are those with accesses in
     the last training month.
     """
