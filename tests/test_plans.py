@@ -20,7 +20,11 @@ def test_no_python_and_no_cartesian(spark, data_dir, name):
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
-    plan = _plan(jobs.event_sessions(spark, f"{data_dir}/sf0.001"))
+    from auditlens.config import DEFAULT
+    from auditlens.plans.events import access_events
+    from auditlens.sources.tables import Tables
+
+    plan = _plan(access_events(Tables(spark, f"{data_dir}/sf0.001"), DEFAULT))
     assert "Or(EqualTo(hist_target_site_id,5),IsNull(hist_target_site_id))" in plan
     scans = [line.split("FileScan parquet [")[1].split("]")[0] for line in plan.splitlines()
              if "FileScan parquet" in line and "historical_events.parquet" in line]
