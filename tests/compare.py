@@ -23,7 +23,8 @@ def assert_same_rows(df, con, sql: str) -> None:
     ref = con.sql(sql)
     assert df.columns == list(ref.columns)
     want = sorted(repr(_norm(r)) for r in ref.fetchall())
-    assert len(got) == len(want)
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
-    assert got == want, f"missing {missing} extra {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = sorted(want_set - got_set)[:5]
+        extra = sorted(got_set - want_set)[:5]
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing} extra {extra}")
