@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import line_windows, sharding, simhash
+from auditlens.llm import line_windows, passages, sharding, simhash
 
 SHARDS = 8
 
@@ -23,6 +23,14 @@ def repeated_line_windows(spark: SparkSession, location: str) -> DataFrame:
     return out.select("doc_id", "n_lines", "n_removed", "text")
 
 
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's words left once windows of 35 words that stand in more than one place are gone."""
+    out = passages.drop_repeated_passages(_table(spark, location, "documents").select("doc_id", "text"))
+    kept = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(
+        F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " ")))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
     """Every document's shard and place in it, and its shard once a ninth one is added as a region of its own."""
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
