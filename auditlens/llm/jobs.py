@@ -5,10 +5,13 @@ Each takes the session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import line_windows, passages, sharding, simhash
+from auditlens.llm import line_windows, packing, passages, sharding, simhash, toxicity
+from auditlens.session import materialize
 
 SHARDS = 8
 
@@ -49,3 +52,25 @@ def simhash_groups(spark: SparkSession, location: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     groups = simhash.near_duplicate_groups(_table(spark, location, "documents"))
     return groups.select("doc_id", simhash.fingerprint_text(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document's label is kept back from training: a quarter of all ids by their checksum."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of the documents that are not held out."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    scored = toxicity.fit_and_score(docs, _table(spark, location, "labels").filter(~held_out()))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's token pieces and their places in training sequences of 2048 tokens."""
+    return pack_documents(_table(spark, location, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(materialize(packing.tokenized_pieces(docs, tokenizer)))

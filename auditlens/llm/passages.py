@@ -9,7 +9,7 @@ others extend to the windows around them, which are then compared themselves.
 
 Each task sends a hash at most once per slice of text, so a passage that most
 documents share gives a few rows per task and not one per place. The text moves
-to meet its anchors once, and the same shuffle serves the final removal.
+to meet its anchors once, compressed, and the same shuffle serves the final removal.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.llm.hashing import CHECK_BASE, WORD_BASE, RunHashes, TextSlice, local_positions, text_slices
-from auditlens.llm.rows import ROW_ID, ROW_TEXT, attach, identified
+from auditlens.llm.rows import ROW_ID, ROW_TEXT, attach, identified, packed, unpacked
 
 # Smallest difference covers: their differences give every remainder once.
 DIFFERENCE_COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
@@ -43,37 +43,38 @@ def _keys(batch: pa.RecordBatch) -> pa.Table:
 
 
 def _sightings(rows: pa.Table, first: int, owner: np.ndarray, position: np.ndarray, keys: list[np.ndarray]) -> pa.Table:
-    """One row per distinct key of a slice and the places that are repeated within it.
+    """One row per place, with its key only if the slice has not shown that key before.
 
-    ``sure`` marks keys seen more than once already; further places of such a
-    key are returned with a null key, as nothing more has to be found out.
+    ``place`` packs the text hash, the position and whether the slice repeats
+    the key. Places without a key are known to be repeated.
     """
     order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
-    new = np.ones(len(order), bool)
     same = np.ones(max(len(order) - 1, 0), bool)
     for k in keys:
-        same &= k[order][1:] == k[order][:-1]
-    new[1:] = ~same
-    more = np.zeros(len(order), bool)
-    more[:-1] = same
-    sure = more | ~new
-    place = rows.take(pa.array(owner[order] + first))
-    columns = {ROW_ID: place[ROW_ID], ROW_TEXT: place[ROW_TEXT], "position": pa.array(position[order].astype(np.int32)),
-               "sure": pa.array(sure)}
+        ordered = k[order]
+        same &= ordered[1:] == ordered[:-1]
+    seen, sure = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    seen[order[1:]] = same
+    sure[order[:-1]] = same
+    place = (np.asarray(rows[ROW_TEXT]).astype(np.int64) << 32)[owner + first] | position << 1 | (sure | seen)
+    columns = {ROW_ID: rows[ROW_ID].take(pa.array(owner + first)), "place": pa.array(place)}
     for i, k in enumerate(keys):
-        columns[f"key{i}"] = pa.array(k[order].view(np.int64), mask=~new)
+        columns[f"key{i}"] = pa.array(k.view(np.int64), mask=seen)
     return pa.table(columns)
 
 
 def _repeated(sightings: DataFrame, keys: list[str]) -> DataFrame:
     """The places (row key, position) whose key was seen elsewhere too.
 
-    Places without a key are known to be repeated; they are dealt out evenly.
+    Places without a key are dealt out evenly.
     """
     known = F.col(keys[0]).isNull()
-    group = Window.partitionBy(*keys, F.when(known, F.xxhash64(ROW_ID, "position")))
-    found = known | F.max("sure").over(group) | (F.count(F.lit(1)).over(group) > 1)
-    return sightings.withColumn("found", found).filter("found").select(ROW_ID, ROW_TEXT, "position")
+    group = Window.partitionBy(*keys, F.when(known, F.xxhash64(ROW_ID, "place")))
+    sure = F.max(F.col("place").bitwiseAND(F.lit(1))).over(group) == 1
+    found = sightings.withColumn("found", sure | (F.count(F.lit(1)).over(group) > 1)).filter("found")
+    return found.select(
+        ROW_ID, F.shiftright("place", 32).cast("int").alias(ROW_TEXT),
+        F.shiftright(F.col("place").bitwiseAND(F.lit(2**32 - 1)), 1).cast("int").alias("position"))
 
 
 def _positions(places: DataFrame, name: str) -> DataFrame:
@@ -82,7 +83,7 @@ def _positions(places: DataFrame, name: str) -> DataFrame:
 
 def _schema(docs: DataFrame, keys: int) -> str:
     kind = dict(docs.dtypes)[ROW_ID]
-    return f"{ROW_ID} {kind}, {ROW_TEXT} int, position int, sure boolean" + "".join(
+    return f"{ROW_ID} {kind}, place bigint" + "".join(
         f", key{i} bigint" for i in range(keys))
 
 
@@ -110,6 +111,8 @@ def drop_repeated_passages(
     cover = np.isin(np.arange(period), DIFFERENCE_COVERS.get(period, (0,)))
     anchor = window - period + 1
     docs = identified(docs.drop("n_words", "n_removed"), id_column, text_column)
+    columns = [c for c in docs.columns if c not in (ROW_ID, ROW_TEXT)]
+    moved = docs.withColumn(text_column, packed(text_column))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +127,7 @@ def drop_repeated_passages(
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, (row, at) = _keys(batch), _flat(batch, "__anchors")
-            for part in text_slices(batch.column(text_column)):
+            for part in text_slices(unpacked(batch.column(text_column))):
                 near = slice(*np.searchsorted(row, [part.first, part.first + len(part.edges) - 1]))
                 if near.start == near.stop:
                     continue
@@ -145,7 +148,7 @@ def drop_repeated_passages(
             row, at = _flat(batch, "__windows")
             texts, total, removed = [], [], []
             bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
-            for i, text in enumerate(batch.column(text_column)):
+            for i, text in enumerate(unpacked(batch.column(text_column))):
                 words = (text.as_py() or "").encode().split()
                 total.append(len(words))
                 starts = at[bounds[i]:bounds[i + 1]]
@@ -164,10 +167,9 @@ def drop_repeated_passages(
             out |= {"n_words": pa.array(total, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
             yield pa.RecordBatch.from_pydict(out)
 
-    columns = [c for c in docs.columns if c not in (ROW_ID, ROW_TEXT)]
     texts = docs.select(ROW_ID, ROW_TEXT, F.col(text_column).alias("text"))
     shared = _positions(_repeated(texts.mapInArrow(anchors, _schema(docs, 1)), ["key0"]), "__anchors")
-    near = attach(docs, shared).mapInArrow(windows, _schema(docs, 2))
+    near = attach(moved, shared).mapInArrow(windows, _schema(docs, 2))
     repeated = _positions(_repeated(near, ["key0", "key1"]), "__windows")
     schema = docs.select(*columns).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
-    return attach(docs, repeated).mapInArrow(without, schema.schema)
+    return attach(moved, repeated).mapInArrow(without, schema.schema)

@@ -6,7 +6,10 @@ of one document and get the same result; a null id is an id like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROW_ID, ROW_TEXT = "__row_id", "__row_text"
@@ -22,3 +25,20 @@ def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     right = results.withColumnsRenamed({ROW_ID: "__result_id", ROW_TEXT: "__result_text"})
     same = F.col(ROW_ID).eqNullSafe(F.col("__result_id")) & F.col(ROW_TEXT).eqNullSafe(F.col("__result_text"))
     return docs.join(right, same, how).drop("__result_id", "__result_text")
+
+
+def packed(text_column: str) -> Column:
+    """A text column as compressed bytes, for a shuffle: about half of what Spark's own compression leaves."""
+
+    @F.pandas_udf("binary")
+    def compress(texts: pd.Series) -> pd.Series:
+        codec = zstandard.ZstdCompressor()
+        return pd.Series([None if t is None else codec.compress(t.encode()) for t in texts], dtype=object)
+
+    return compress(text_column)
+
+
+def unpacked(column: pa.Array) -> pa.Array:
+    """The texts of a ``packed`` column."""
+    codec = zstandard.ZstdDecompressor()
+    return pa.array([None if t is None else codec.decompress(t).decode() for t in column.to_pylist()], pa.large_string())
