@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import line_windows, packing, passages, sharding, simhash, toxicity
+from auditlens.llm import line_windows, packing, passages, pivots, sharding, simhash, toxicity
 from auditlens.session import materialize
 
 SHARDS = 8
@@ -54,6 +54,11 @@ def simhash_groups(spark: SparkSession, location: str) -> DataFrame:
     return groups.select("doc_id", simhash.fingerprint_text(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
+def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding's links to near duplicates of the same label and the group they connect it to."""
+    return pivots.near_duplicate_vectors(_table(spark, location, "embeddings"))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document's label is kept back from training: a quarter of all ids by their checksum."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Distinct words whose ids a Python worker remembers before it starts afresh.
-WORD_MEMORY = 400_000
+WORD_MEMORY = 600_000
 # Pieces of one length are numbered in this many independent groups.
 RANK_GROUPS = 64
 
@@ -44,7 +44,6 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
 
     @classmethod
@@ -54,16 +53,27 @@ class WordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    @staticmethod
+    def _stem(word: str) -> tuple[str, str]:
+        """The word in lower case and the full stop or comma that ends it, which is always a token of its own."""
+        mark = word[-1:] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
+        stem = word[:-1] if mark else word
+        return (stem.lower() if stem.isascii() and "<" not in stem else stem), mark
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for text in words for w in text}.difference(self._ids))
+        new = {w for text in words for w in text}.difference(self._ids)
         if len(self._ids) + len(new) > WORD_MEMORY:
             self._ids.clear()
-            new = list({w for text in words for w in text})
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
+            new = {w for text in words for w in text}
+        stems = {w: self._stem(w) for w in new}
+        missing = list({stem for stem, _ in stems.values()}.union(".,").difference(self._ids))
+        for start in range(0, len(missing), 10_000):
+            part = missing[start:start + 10_000]
             for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self._ids[word] = np.array(found.ids, "<u4").tobytes()
+        for word, (stem, mark) in stems.items():
+            self._ids[word] = self._ids[stem] + self._ids[mark] if mark else self._ids[stem]
         for text in words:
             yield np.frombuffer(b"".join(map(self._ids.__getitem__, text)), "<u4")
 

@@ -6,10 +6,12 @@ of one document and get the same result; a null id is an id like any other.
 
 from __future__ import annotations
 
+import gc
+
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW_ID, ROW_TEXT = "__row_id", "__row_text"
@@ -42,3 +44,14 @@ def unpacked(column: pa.Array) -> pa.Array:
     """The texts of a ``packed`` column."""
     codec = zstandard.ZstdDecompressor()
     return pa.array([None if t is None else codec.decompress(t).decode() for t in column.to_pylist()], pa.large_string())
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files that no live DataFrame refers to.
+
+    Spark deletes them once the driver's JVM collects the plans they belong to,
+    which can take until the end of a job. Called after a large intermediate
+    was stored, this halves the disk a job holds at once.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

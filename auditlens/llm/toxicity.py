@@ -137,7 +137,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
     """
     chosen = labels.filter(F.col("toxic").isin(0, 1)).select(F.col(id_column).alias("id"), "toxic").dropna()
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS)
-    labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(chosen, "id")
+    labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
+        F.broadcast(chosen), "id")  # at most FIT_ROWS ids
     terms = propose_voters(labelled)
 
     @F.pandas_udf("array<int>")
