@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import line_windows, packing, passages, pivots, sharding, simhash, toxicity
+from auditlens.llm import graph_search, line_windows, packing, passages, pieces, pivots, sharding, simhash, toxicity
 from auditlens.session import materialize
 
 SHARDS = 8
@@ -54,6 +54,19 @@ def simhash_groups(spark: SparkSession, location: str) -> DataFrame:
     return groups.select("doc_id", simhash.fingerprint_text(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
+def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product of every embedding whose id is divisible by 20."""
+    rows = _table(spark, location, "embeddings")
+    found = graph_search.nearest_by_inner_product(rows, F.col("vec_id") % 20 == 0)
+    return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's piece ids and the text decoded back from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.decode_texts(pieces.encode_texts(_table(spark, location, "documents"), model), model)
+
+
 def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """Every embedding's links to near duplicates of the same label and the group they connect it to."""
     return pivots.near_duplicate_vectors(_table(spark, location, "embeddings"))

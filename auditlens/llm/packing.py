@@ -44,6 +44,9 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._closes = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        for token, number in self._tokenizer.get_vocab().items():
+            self._closes[number] = token.endswith("</w>")
         self._ids: dict[str, bytes] = {}
 
     @classmethod
@@ -53,6 +56,17 @@ class WordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
+    def _encoded(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of words. Words of letters are encoded as one text, which their last tokens divide again."""
+        plain = [w for w in words if w.isalpha()]
+        ids = np.array(self._tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self._closes[ids]) + 1 if len(ids) else ids
+        if len(ends) == len(plain):
+            yield from zip(plain, (part.tobytes() for part in np.split(ids, ends[:-1])))
+            words = [w for w in words if not w.isalpha()]
+        for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            yield word, np.array(found.ids, "<u4").tobytes()
+
     @staticmethod
     def _stem(word: str) -> tuple[str, str]:
         """The word in lower case and the full stop or comma that ends it, which is always a token of its own."""
@@ -69,9 +83,7 @@ class WordEncoder:
         stems = {w: self._stem(w) for w in new}
         missing = list({stem for stem, _ in stems.values()}.union(".,").difference(self._ids))
         for start in range(0, len(missing), 10_000):
-            part = missing[start:start + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._ids[word] = np.array(found.ids, "<u4").tobytes()
+            self._ids.update(self._encoded(missing[start:start + 10_000]))
         for word, (stem, mark) in stems.items():
             self._ids[word] = self._ids[stem] + self._ids[mark] if mark else self._ids[stem]
         for text in words:

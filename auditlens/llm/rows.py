@@ -7,6 +7,7 @@ of one document and get the same result; a null id is an id like any other.
 from __future__ import annotations
 
 import gc
+import time
 
 import pandas as pd
 import pyarrow as pa
@@ -53,5 +54,7 @@ def release_shuffles(spark: SparkSession) -> None:
     which can take until the end of a job. Called after a large intermediate
     was stored, this halves the disk a job holds at once.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # the first pass frees what holds the plans, the second the plans
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)

@@ -150,10 +150,12 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
         return fingerprints.select(fp.alias("src"), fp.alias("dst")).limit(0)
     plan = plan_parts(np.array(sample, np.int64), fingerprints.count(), max_distance)
 
+    def in_part(number, values):
+        return F.transform(values, lambda v: F.struct(F.lit(number).alias("part"), v.alias("value")))
+
     def rows(near):
         return fingerprints.select("fingerprint", F.inline(F.flatten(F.array(*[
-            F.transform(near(bits, t), lambda v, i=i: F.struct(F.lit(i).alias("part"), v.alias("value")))
-            for i, bits, t in plan]))))
+            in_part(number, near(bits, t)) for number, bits, t in plan]))))
 
     lists = rows(lambda bits, t: F.array(fp.bitwiseAND(F.lit(_mask(bits)))))
     probes = rows(lambda bits, t: _within(fp.bitwiseAND(F.lit(_mask(bits))), bits, t))
