@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are hashed together. A longer text is hashed alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -72,8 +72,8 @@ class TextSlice:
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
         return starts, ends, np.searchsorted(starts, self.edges)
 
-    def byte_hashes(self) -> RunHashes:
-        return RunHashes(_BYTE_VALUES[self.data], BYTE_BASE)
+    def byte_hashes(self, base: int = BYTE_BASE) -> RunHashes:
+        return RunHashes(_BYTE_VALUES[self.data], base)
 
 
 def text_slices(column: pa.Array) -> Iterator[TextSlice]:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import graph_search, line_windows, packing, passages, pieces, pivots, sharding, simhash, toxicity
+from auditlens.llm import graph_search, line_windows, packing, passages, pieces, pivots, sharding, simhash, strings, toxicity
 from auditlens.session import materialize
 
 SHARDS = 8
@@ -34,6 +34,14 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     return out.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def repeated_strings(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's bytes left once strings of 200 bytes that stand in more than one place are gone."""
+    out = strings.drop_repeated_strings(_table(spark, location, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return out.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_shards(spark: SparkSession, location: str) -> DataFrame:
     """Every document's shard and place in it, and its shard once a ninth one is added as a region of its own."""
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")

@@ -39,11 +39,11 @@ def _word_runs(part: TextSlice, base: int) -> tuple[RunHashes, np.ndarray]:
     return RunHashes(part.byte_hashes().of(starts, ends), base), edges
 
 
-def _keys(batch: pa.RecordBatch) -> pa.Table:
+def row_keys(batch: pa.RecordBatch) -> pa.Table:
     return pa.Table.from_batches([batch]).select([ROW_ID, ROW_TEXT])
 
 
-def _sightings(rows: pa.Table, first: int, owner: np.ndarray, position: np.ndarray, keys: list[np.ndarray]) -> pa.Table:
+def sightings(rows: pa.Table, first: int, owner: np.ndarray, position: np.ndarray, keys: list[np.ndarray]) -> pa.Table:
     """One row per place, with its key only if the slice has not shown that key before.
 
     ``place`` packs the text hash, the position and whether the slice repeats
@@ -64,7 +64,7 @@ def _sightings(rows: pa.Table, first: int, owner: np.ndarray, position: np.ndarr
     return pa.table(columns)
 
 
-def _repeated(sightings: DataFrame, keys: list[str]) -> DataFrame:
+def repeated_places(sightings: DataFrame, keys: list[str]) -> DataFrame:
     """The places (row key, position) whose key was seen elsewhere too.
 
     Places without a key are dealt out evenly.
@@ -78,17 +78,17 @@ def _repeated(sightings: DataFrame, keys: list[str]) -> DataFrame:
         F.shiftright(F.col("place").bitwiseAND(F.lit(2**32 - 1)), 1).cast("int").alias("position"))
 
 
-def _positions(places: DataFrame, name: str) -> DataFrame:
+def positions_by_row(places: DataFrame, name: str) -> DataFrame:
     return places.groupBy(ROW_ID, ROW_TEXT).agg(F.collect_set("position").alias(name))
 
 
-def _schema(docs: DataFrame, keys: int) -> str:
+def place_schema(docs: DataFrame, keys: int) -> str:
     kind = dict(docs.dtypes)[ROW_ID]
     return f"{ROW_ID} {kind}, place bigint" + "".join(
         f", key{i} bigint" for i in range(keys))
 
 
-def _flat(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
+def flat_lists(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
     """(row, value) for every element of an integer list column; nulls have none."""
     lists = batch.column(column)
     lengths = np.asarray(lists.value_lengths().fill_null(0))
@@ -117,17 +117,17 @@ def drop_repeated_passages(
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _keys(batch)
+            rows = row_keys(batch)
             for part in text_slices(batch.column("text")):
                 runs, edges = _word_runs(part, WORD_BASE)
                 owner, position = local_positions(edges)
                 use = np.flatnonzero(cover[position % period] & (position + anchor <= np.diff(edges)[owner]))
-                found = _sightings(rows, part.first, owner[use], position[use], [runs.of(use, use + anchor)])
+                found = sightings(rows, part.first, owner[use], position[use], [runs.of(use, use + anchor)])
                 yield from found.to_batches()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, (row, at) = _keys(batch), _flat(batch, "__anchors")
+            rows, (row, at) = row_keys(batch), flat_lists(batch, "__anchors")
             for part in text_slices(unpacked(batch.column(text_column))):
                 near = slice(*np.searchsorted(row, [part.first, part.first + len(part.edges) - 1]))
                 if near.start == near.stop:
@@ -142,11 +142,11 @@ def drop_repeated_passages(
                 use = np.flatnonzero((np.cumsum(open_)[:edges[-1]] > 0) & (position + window <= np.diff(edges)[owner]))
                 again = RunHashes(part.byte_hashes().of(*part.words()[:2]), CHECK_BASE)
                 keys = [runs.of(use, use + window), again.of(use, use + window) >> np.uint64(40)]
-                yield from _sightings(rows, part.first, owner[use], position[use], keys).to_batches()
+                yield from sightings(rows, part.first, owner[use], position[use], keys).to_batches()
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, at = _flat(batch, "__windows")
+            row, at = flat_lists(batch, "__windows")
             texts, total, removed = [], [], []
             bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
             for i, text in enumerate(unpacked(batch.column(text_column))):
@@ -169,9 +169,9 @@ def drop_repeated_passages(
             yield pa.RecordBatch.from_pydict(out)
 
     texts = docs.select(ROW_ID, ROW_TEXT, F.col(text_column).alias("text"))
-    shared = materialize(_positions(_repeated(texts.mapInArrow(anchors, _schema(docs, 1)), ["key0"]), "__anchors"))
+    shared = materialize(positions_by_row(repeated_places(texts.mapInArrow(anchors, place_schema(docs, 1)), ["key0"]), "__anchors"))
     release_shuffles(docs.sparkSession)
-    near = attach(moved, shared).mapInArrow(windows, _schema(docs, 2))
-    repeated = _positions(_repeated(near, ["key0", "key1"]), "__windows")
+    near = attach(moved, shared).mapInArrow(windows, place_schema(docs, 2))
+    repeated = positions_by_row(repeated_places(near, ["key0", "key1"]), "__windows")
     schema = docs.select(*columns).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})
     return attach(moved, repeated).mapInArrow(without, schema.schema)
