@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Distinct words whose ids a Python worker remembers before it starts afresh.
-WORD_MEMORY = 450_000
+WORD_MEMORY = 200_000
 # Pieces of one length are numbered in this many independent groups.
 RANK_GROUPS = 64
 
