@@ -19,12 +19,15 @@ def _col(c: str | Column) -> Column:
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 00:00, the stored time read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))
+    ts = _col(ts)
+    seconds = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long") * 86_400 + (
+        F.hour(ts) * 3_600 + F.minute(ts) * 60)
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
     """Exact difference ``end - start`` in microseconds."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def epoch_seconds_ceil(ts: str | Column) -> Column:
@@ -53,4 +56,4 @@ def week_start(d: str | Column) -> Column:
 
 def hour_start(ts: str | Column) -> Column:
     """The stored time truncated to the hour, still without zone."""
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", F.expr(_EPOCH), _col(ts)), F.expr(_EPOCH))
+    return F.date_trunc("hour", _col(ts)).cast("timestamp_ntz")

@@ -44,7 +44,7 @@ def flatten_levels(nodes: DataFrame, max_depth: int) -> DataFrame:
     return out
 
 
-def ancestor_chains(nodes: DataFrame, separator: str = " / ", max_rounds: int | None = None) -> DataFrame:
+def ancestor_chains(nodes: DataFrame, separator: str = " / ") -> DataFrame:
     """Every node's full chain to its root, at any depth.
 
     ``nodes`` has id, name, site_id, parent_id. The result has one row per node
@@ -74,7 +74,7 @@ def ancestor_chains(nodes: DataFrame, separator: str = " / ", max_rounds: int |
         F.col("ptr").isNull() | F.col("_ok")
     ).drop("_ok")
     n_nodes = max(nodes.count(), 2)
-    rounds = max_rounds if max_rounds is not None else int(math.ceil(math.log2(n_nodes))) + 1
+    rounds = int(math.ceil(math.log2(n_nodes))) + 1
     for _ in range(rounds):
         if state.filter(F.col("ptr").isNotNull()).isEmpty():
             break

@@ -28,11 +28,12 @@ def as_of_date(tables: Tables, settings: Settings) -> date:
 def distinct_events(tables: Tables, *columns: str) -> DataFrame:
     """The log with repeated deliveries removed (one row per id), pruned to ``columns``.
 
-    Copies of one id are identical, so keeping any of them is exact. Only the
-    listed columns are shuffled.
+    Copies of one id are identical, so distinct rows are one per id. Every
+    column is a grouping key, so a caller's filters move below the shuffle and
+    into the scan.
     """
     cols = ["id", *[c for c in columns if c != "id"]]
-    return tables.historical_events.select(*cols).dropDuplicates(["id"])
+    return tables.historical_events.select(*cols).distinct()
 
 
 def log_start(tables: Tables) -> datetime:

@@ -131,27 +131,21 @@ def access_kinds(df: DataFrame, settings: Settings) -> DataFrame:
 
 
 def access_rows(tables: Tables, settings: Settings) -> DataFrame:
-    """Sessionized events that are accesses (not logins), with their ``access_kind``.
+    """Distinct accesses (not logins) with their ``event_date`` and ``access_kind``, without sessions.
 
-    The sessionized events are written once per job and shared by every
-    metric branch that reads them.
+    Columns a metric does not use are pruned from the shuffle and the scan.
     """
-    return access_kinds(
-        shared(tables, settings, sessionized_events).filter(F.col("event_type_id").isin(settings.access_type_ids)),
-        settings,
-    )
-
+    rows = access_events(tables, settings).filter(F.col("event_type_id").isin(settings.access_type_ids))
+    return access_kinds(rows.dropDuplicates(["event_id"]).withColumn("event_date", day_of("event_time")), settings)
 
-def sessionize_by_user(tables: Tables, settings: Settings) -> DataFrame:
-    """Sessions numbered with gaps measured per system user rather than per e-mail.
 
-    Events without a system user are left out. Each person is one partition
-    key, split by time bucket, so the busiest account is spread over many tasks.
-    """
+def _sessions_by_user(tables: Tables, settings: Settings) -> DataFrame:
+    """``sessionize_by_user`` with each event's workbook."""
     ev = (
-        shared(tables, settings, sessionized_events)
+        access_events(tables, settings)
         .filter(F.col("system_user_id").isNotNull())
-        .select("event_id", "system_user_id", "event_time", "event_type", "event_type_id")
+        .select("event_id", "system_user_id", "event_time", "event_type", "event_type_id", "workbook_id")
+        .dropDuplicates(["event_id"])
     )
     ev = neighbour_times(
         ev, "system_user_id", "event_time", "event_id", settings.time_bucket_seconds,
@@ -168,15 +162,22 @@ def sessionize_by_user(tables: Tables, settings: Settings) -> DataFrame:
     )
     return ev.select(
         "event_id", "system_user_id", "event_time", "event_type", "prev_event_time", "session_no",
-        "session_start", "event_type_id",
+        "session_start", "event_type_id", "workbook_id",
     )
 
 
+def sessionize_by_user(tables: Tables, settings: Settings) -> DataFrame:
+    """Sessions numbered with gaps measured per system user rather than per e-mail.
+
+    Events without a system user are left out. Each person is one partition
+    key, split by time bucket, so the busiest account is spread over many tasks.
+    """
+    return _sessions_by_user(tables, settings).drop("workbook_id")
+
+
 def session_summary(tables: Tables, settings: Settings) -> DataFrame:
     """One row per (system user, session) with its span, length and event counts."""
-    sess = sessionize_by_user(tables, settings)
-    workbooks = shared(tables, settings, sessionized_events).select("event_id", "workbook_id")
-    rows = sess.join(workbooks, "event_id", "left")
+    rows = _sessions_by_user(tables, settings)
     view_types = [t for t, k in settings.access_kinds.items() if k == "view"]
     out = rows.groupBy("system_user_id", "session_no").agg(
         F.min("event_time").alias("session_start"),

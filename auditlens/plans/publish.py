@@ -47,8 +47,8 @@ def register_views(tables: Tables, settings: Settings, prefix: str = "") -> Data
 
 def _write(df: DataFrame, path: str, day: str | None) -> None:
     if day:
-        # Clustering by day before the write keeps each day's files few.
-        df.repartition(day).write.mode("overwrite").partitionBy(day).parquet(path)
+        # Rebalancing keeps each day's files few and splits a day too large for one task.
+        df.hint("rebalance", day).write.mode("overwrite").partitionBy(day).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 
@@ -106,7 +106,7 @@ def department_extracts(tables: Tables, settings: Settings, out_dir: str) -> Dat
     """
     rows = model.events_with_content(tables, settings).filter(F.col("project_domain").isNotNull())
     path = f"{out_dir.rstrip('/')}/department_extracts"
-    rows.select(*EXTRACT_COLUMNS).repartition("project_domain").write.mode("overwrite").partitionBy(
+    rows.select(*EXTRACT_COLUMNS).hint("rebalance", "project_domain").write.mode("overwrite").partitionBy(
         "project_domain"
     ).parquet(path)
     # The declared schema fixes the folder value's type to text, so names such

@@ -3,8 +3,9 @@
 Each ``sql/<name>.sql`` file computes one dataset from the repository tables,
 registered as views under their own names, with the checked parameters (site
 5, as_of 2025-01-01 00:00:00). A first line ``-- uses: a, b`` names other
-datasets the file reads; they are prefixed as common table expressions. The
-tests compare each Spark plan with its file.
+datasets the file reads; those with a file of their own are prefixed as common
+table expressions, the others (sessions, directory, histories) are expected as
+tables. The tests compare each Spark plan with its file.
 """
 
 from __future__ import annotations
@@ -30,6 +31,13 @@ def _body(text: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
+def input_datasets(name: str) -> set[str]:
+    """The datasets without reference SQL that the statement for ``name`` reads as tables."""
+    if name not in available():
+        return {name}
+    return set().union(*map(input_datasets, _uses(_text(name))))
+
+
 def reference_sql(name: str) -> str:
     """The complete statement for ``name`` with its dependencies as CTEs."""
     order: list[str] = []
@@ -40,7 +48,8 @@ def reference_sql(name: str) -> str:
         if n in stack:
             raise ValueError(f"cyclic reference SQL: {' -> '.join(stack + (n,))}")
         for dep in _uses(_text(n)):
-            visit(dep, stack + (n,))
+            if dep in available():
+                visit(dep, stack + (n,))
         order.append(n)
 
     visit(name, ())

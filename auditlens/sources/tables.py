@@ -30,23 +30,15 @@ def _check_schema(name: str, stored: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-# Paths whose stored schema was already checked in this application.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table from ``location`` with its declared schema.
 
     The stored schema is checked first (only the file footers are read), so a
     missing or mistyped column fails the job instead of turning into nulls.
-    Each path is checked once per application.
     """
     path = f"{location.rstrip('/')}/{name}.parquet"
     declared = SCHEMAS[name]
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _CHECKED:
-        _check_schema(name, spark.read.parquet(path).schema, declared)
-        _CHECKED.add(key)
+    _check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -61,6 +53,7 @@ class Tables:
         self.spark = spark
         self.location = location
         self._cache: dict[str, DataFrame] = {}
+        self._log_bounds: tuple | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -86,15 +79,10 @@ class Tables:
             self.table(name).createOrReplaceTempView(name)
 
     def log_bounds(self):
-        """Earliest and latest ``created_at`` of the whole log, read once per application."""
-        key = (self.spark.sparkContext.applicationId, self.location)
-        if key not in _LOG_BOUNDS:
-            row = self.historical_events.agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")).first()
-            _LOG_BOUNDS[key] = (row["lo"], row["hi"])
-        return _LOG_BOUNDS[key]
-
-
-_LOG_BOUNDS: dict[tuple[str, str], tuple] = {}
+        """Earliest and latest ``created_at`` of this object's log, read once."""
+        if self._log_bounds is None:
+            self._log_bounds = tuple(self.historical_events.agg(F.min("created_at"), F.max("created_at")).first())
+        return self._log_bounds
 
 
 def load_report(tables: Tables) -> DataFrame:

@@ -62,7 +62,7 @@ def merge_sessions(
     rows = event_sessions(tables.with_table("historical_events", log.drop(BUCKET)), settings)
     rows = rows.withColumn(BUCKET, _email_bucket(F.col("user_email"), buckets))
     (
-        rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(table_path)
     )
 
@@ -83,7 +83,7 @@ def merge_access_counts(
     log = landed(spark, log_store).filter(F.col("created_at").cast("date").isin(days))
     counts = daily_access_counts(tables.with_table("historical_events", log), settings)
     (
-        counts.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        counts.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date").parquet(table_path)
     )
 
@@ -99,6 +99,7 @@ def merge_quarantine(
 ) -> None:
     """Validate the batch's new ids; write clean rows and quarantined rows for this batch."""
     spark = tables.spark
+    land_batch(batch, log_store, batch_id)
     seen = landed(spark, log_store, before_batch=batch_id).select("id")
     fresh = batch.select(*EVENT_COLUMNS).dropDuplicates(["id"]).join(seen, "id", "left_anti")
     flagged = flag_bad_events(fresh, tables).persist()
@@ -109,7 +110,6 @@ def merge_quarantine(
         "overwrite"
     ).parquet(f"{quarantine_path.rstrip('/')}/batch_id={batch_id}")
     flagged.unpersist()
-    land_batch(batch, log_store, batch_id)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -7,8 +7,6 @@ all batches with repeated deliveries removed.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -22,20 +20,13 @@ def land_batch(batch: DataFrame, store: str, batch_id: int) -> None:
     batch.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch_id={batch_id}")
 
 
-def _has_batches(spark: SparkSession, store: str) -> bool:
-    path = store.rstrip("/")
-    if "://" in path and not path.startswith("file:"):
-        return True
-    local = path.removeprefix("file:")
-    return os.path.isdir(local) and any(d.startswith("batch_id=") for d in os.listdir(local))
-
-
 def landed(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame:
-    """All landed rows, one per event id, optionally only from batches before ``before_batch``."""
+    """All landed rows, one per event id, optionally only from batches before ``before_batch``.
+
+    At least one batch must have landed, so a job lands its own batch first.
+    """
     # A new schema: StructType.add would change the declared one in place.
     schema = StructType([*SCHEMAS["historical_events"].fields, StructField("batch_id", LongType())])
-    if not _has_batches(spark, store):
-        return spark.createDataFrame([], schema).drop("batch_id")
     df = spark.read.schema(schema).option("basePath", store).parquet(store)
     if before_batch is not None:
         df = df.filter(F.col("batch_id") < before_batch)
