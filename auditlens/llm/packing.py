@@ -22,11 +22,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-# Distinct words whose ids a Python worker remembers before it starts afresh.
+# Distinct words whose ids a Python worker remembers before it forgets those not in use.
 WORD_MEMORY = 200_000
 # Pieces of one length are numbered in this many independent groups.
 RANK_GROUPS = 64
@@ -44,6 +46,9 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        # Lower-case ASCII letters need none of the steps that prepare other text.
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
         self._closes = np.zeros(self._tokenizer.get_vocab_size(), bool)
         for token, number in self._tokenizer.get_vocab().items():
             self._closes[number] = token.endswith("</w>")
@@ -58,13 +63,18 @@ class WordEncoder:
 
     def _encoded(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """Ids of words. Words of letters are encoded as one text, which their last tokens divide again."""
-        plain = [w for w in words if w.isalpha()]
-        ids = np.array(self._tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self._closes[ids]) + 1 if len(ids) else ids
-        if len(ends) == len(plain):
-            yield from zip(plain, (part.tobytes() for part in np.split(ids, ends[:-1])))
-            words = [w for w in words if not w.isalpha()]
-        for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+        apart = [w for w in words if not w.isalpha()]
+        letters = [w for w in words if w.isalpha()]
+        for tokenizer, plain in ((self._bare, [w for w in letters if w.isascii()]),
+                                 (self._tokenizer, [w for w in letters if not w.isascii()])):
+            ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            ends = ((np.flatnonzero(self._closes[ids]) + 1) * ids.itemsize).tolist() if len(ids) else []
+            if len(ends) == len(plain):
+                joined = ids.tobytes()
+                yield from zip(plain, (joined[start:end] for start, end in zip([0, *ends], ends)))
+            else:
+                apart += plain
+        for word, found in zip(apart, self._tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
             yield word, np.array(found.ids, "<u4").tobytes()
 
     @staticmethod
@@ -74,20 +84,33 @@ class WordEncoder:
         stem = word[:-1] if mark else word
         return (stem.lower() if stem.isascii() and "<" not in stem else stem), mark
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {w for text in words for w in text}.difference(self._ids)
+    def _remembered(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words; those met for the first time are encoded."""
+        new = [w for w in words if w not in self._ids]
         if len(self._ids) + len(new) > WORD_MEMORY:
-            self._ids.clear()
-            new = {w for text in words for w in text}
+            # Frequent words are among those in use; the rest is forgotten.
+            self._ids = {w: self._ids[w] for w in words if w in self._ids}
         stems = {w: self._stem(w) for w in new}
         missing = list({stem for stem, _ in stems.values()}.union(".,").difference(self._ids))
         for start in range(0, len(missing), 10_000):
             self._ids.update(self._encoded(missing[start:start + 10_000]))
         for word, (stem, mark) in stems.items():
             self._ids[word] = self._ids[stem] + self._ids[mark] if mark else self._ids[stem]
-        for text in words:
-            yield np.frombuffer(b"".join(map(self._ids.__getitem__, text)), "<u4")
+        return [self._ids[w] for w in words]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of every text; nulls are not allowed."""
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        found = self._remembered(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids, firsts = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes
+        word = np.asarray(coded.indices)
+        ends = np.cumsum(sizes[word])
+        places = np.repeat(firsts[word] - ends + sizes[word], sizes[word])
+        places += np.arange(len(places))
+        last_words = np.cumsum(np.asarray(words.value_lengths()))
+        yield from np.split(ids[places], np.append(0, ends)[last_words[:-1]])
 
 
 def tokenized_pieces(
@@ -109,7 +132,7 @@ def tokenized_pieces(
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 rows, pieces, starts, lengths, sums = [], [], [], [], []
-                for row, ids in enumerate(encoder.encode(part.column("text").fill_null("").to_pylist())):
+                for row, ids in enumerate(encoder.encode(part.column("text").fill_null(""))):
                     ids = np.concatenate([ids, end])
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         own = ids[start:start + capacity]
