@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-# Distinct words whose ids a Python worker remembers before it forgets those not in use.
-WORD_MEMORY = 200_000
+# Distinct word stems whose ids a Python worker remembers before it forgets those not in use.
+WORD_MEMORY = 300_000
 # Pieces of one length are numbered in this many independent groups.
 RANK_GROUPS = 64
 
@@ -53,6 +53,7 @@ class WordEncoder:
         for token, number in self._tokenizer.get_vocab().items():
             self._closes[number] = token.endswith("</w>")
         self._ids: dict[str, bytes] = {}
+        self._marks = {"": b"", **dict(self._encoded([".", ","]))}
 
     @classmethod
     def load(cls, path: str) -> WordEncoder:
@@ -77,32 +78,35 @@ class WordEncoder:
         for word, found in zip(apart, self._tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
             yield word, np.array(found.ids, "<u4").tobytes()
 
-    @staticmethod
-    def _stem(word: str) -> tuple[str, str]:
-        """The word in lower case and the full stop or comma that ends it, which is always a token of its own."""
-        mark = word[-1:] if word[-1:] in (".", ",") and word[-2:-1].isalpha() else ""
-        stem = word[:-1] if mark else word
-        return (stem.lower() if stem.isascii() and "<" not in stem else stem), mark
-
-    def _remembered(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words; those met for the first time are encoded."""
-        new = [w for w in words if w not in self._ids]
+    def _remembered(self, stems: list[str]) -> list[bytes]:
+        """Ids of distinct word stems; those met for the first time are encoded."""
+        new = [s for s in stems if s not in self._ids]
         if len(self._ids) + len(new) > WORD_MEMORY:
-            # Frequent words are among those in use; the rest is forgotten.
-            self._ids = {w: self._ids[w] for w in words if w in self._ids}
-        stems = {w: self._stem(w) for w in new}
-        missing = list({stem for stem, _ in stems.values()}.union(".,").difference(self._ids))
-        for start in range(0, len(missing), 10_000):
-            self._ids.update(self._encoded(missing[start:start + 10_000]))
-        for word, (stem, mark) in stems.items():
-            self._ids[word] = self._ids[stem] + self._ids[mark] if mark else self._ids[stem]
-        return [self._ids[w] for w in words]
+            # Frequent stems are among those in use; the rest is forgotten.
+            self._ids = {s: self._ids[s] for s in stems if s in self._ids}
+        for start in range(0, len(new), 10_000):
+            self._ids.update(self._encoded(new[start:start + 10_000]))
+        return [self._ids[s] for s in stems]
+
+    def _distinct(self, words: pa.Array) -> list[bytes]:
+        """Ids of distinct words.
+
+        ASCII words are looked up in lower case, and words without the full
+        stop or comma that ends them, which is always a token of its own.
+        """
+        plain = pc.and_not(pc.string_is_ascii(words), pc.match_substring(words, "<"))
+        words = pc.if_else(plain, pc.ascii_lower(words), words)
+        marked = pc.match_substring_regex(words, r"\p{L}[.,]$")
+        stems = pc.if_else(marked, pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
+        ids = self._remembered(stems.dictionary.to_pylist())
+        ends = pc.if_else(marked, pc.utf8_slice_codeunits(words, -1), "").to_pylist()
+        return [ids[stem] + self._marks[end] for stem, end in zip(stems.indices.to_pylist(), ends)]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of every text; nulls are not allowed."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        found = self._remembered(coded.dictionary.to_pylist())
+        found = self._distinct(coded.dictionary)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids, firsts = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes
         word = np.asarray(coded.indices)
@@ -129,8 +133,8 @@ def tokenized_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.load(tokenizer)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
                 rows, pieces, starts, lengths, sums = [], [], [], [], []
                 for row, ids in enumerate(encoder.encode(part.column("text").fill_null(""))):
                     ids = np.concatenate([ids, end])
