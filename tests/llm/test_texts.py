@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
@@ -128,6 +129,16 @@ def test_crowded_fingerprints_connect_like_all_pairs(spark):
     assert all(found[a] == found[b] for a in values for b in values if (a ^ b).bit_count() <= 2)
 
 
+def test_word_ids_equal_the_tokenizers_when_words_are_forgotten(tokenizers, monkeypatch):
+    monkeypatch.setattr(packing, "WORD_MEMORY", 5)
+    path = f"{tokenizers}/word_bpe_49k.json"
+    texts = ["The end. The END, it's", "", "J\u030c X \u00c9. e\u0301,", "a<|endoftext|>b <|ENDOFTEXT|>, A.B. ..", "the end\n\nof  The. , ."]
+    encoder, library = packing.WordEncoder(path), Tokenizer.from_file(path)
+    for _ in range(2):
+        assert [i.tolist() for i in encoder.encode(pa.array(texts))] == [
+            library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_keeps_every_token_and_fills_sequences(odd_documents, no_documents, odd_texts, tokenizers):
     path = f"{tokenizers}/word_bpe_49k.json"
     rows = packing.pack(packing.tokenized_pieces(odd_documents, path).checkpoint()).collect()
