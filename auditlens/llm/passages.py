@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlens.llm.hashing import CHECK_BASE, WORD_BASE, RunHashes, TextSlice, local_positions, text_slices
-from auditlens.llm.rows import ROW_ID, ROW_TEXT, attach, identified, packed, release_shuffles, unpacked
-from auditlens.session import materialize
+from auditlens.llm.rows import ROW_ID, ROW_TEXT, attach, identified, packed, stored, unpacked
 
 # Smallest difference covers: their differences give every remainder once.
 DIFFERENCE_COVERS = {3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16)}
@@ -169,8 +168,7 @@ def drop_repeated_passages(
             yield pa.RecordBatch.from_pydict(out)
 
     texts = docs.select(ROW_ID, ROW_TEXT, F.col(text_column).alias("text"))
-    shared = materialize(positions_by_row(repeated_places(texts.mapInArrow(anchors, place_schema(docs, 1)), ["key0"]), "__anchors"))
-    release_shuffles(docs.sparkSession)
+    shared = stored(positions_by_row(repeated_places(texts.mapInArrow(anchors, place_schema(docs, 1)), ["key0"]), "__anchors"))
     near = attach(moved, shared).mapInArrow(windows, place_schema(docs, 2))
     repeated = positions_by_row(repeated_places(near, ["key0", "key1"]), "__windows")
     schema = docs.select(*columns).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")})

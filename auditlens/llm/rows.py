@@ -6,16 +6,16 @@ of one document and get the same result; a null id is an id like any other.
 
 from __future__ import annotations
 
-import gc
-import time
-
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlens.session import materialize
+
 ROW_ID, ROW_TEXT = "__row_id", "__row_text"
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -47,14 +47,16 @@ def unpacked(column: pa.Array) -> pa.Array:
     return pa.array([None if t is None else codec.decompress(t).decode() for t in column.to_pylist()], pa.large_string())
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files that no live DataFrame refers to.
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its shuffle files deleted at once.
 
-    Spark deletes them once the driver's JVM collects the plans they belong to,
-    which can take until the end of a job. Called after a large intermediate
-    was stored, this halves the disk a job holds at once.
+    Left alone, Spark deletes them when the driver's JVM happens to collect the
+    plan they belong to, which can take until the end of a job.
     """
-    for _ in range(2):  # the first pass frees what holds the plans, the second the plans
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
-        time.sleep(0.5)
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP)
+    conf.set(CLEANUP, "true")
+    try:
+        return materialize(df.select("*"))  # the setting counts for plans made while it is on
+    finally:
+        conf.set(CLEANUP, before)

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from auditlens.llm.hashing import CHECK_BASE, TextSlice, local_positions, text_slices
 from auditlens.llm.passages import flat_lists, place_schema, positions_by_row, repeated_places, row_keys, sightings
-from auditlens.llm.rows import attach, identified, packed, release_shuffles, unpacked
-from auditlens.session import materialize
+from auditlens.llm.rows import attach, identified, packed, stored, unpacked
 
 # Its differences give every remainder modulo PERIOD.
 PERIOD, COVER = 73, (1, 2, 4, 8, 16, 32, 37, 55, 64)
@@ -96,8 +95,7 @@ def drop_repeated_strings(
                 names=[id_column, "n_bytes", "removed", "kept"])
 
     names = repeated_places(docs.mapInArrow(sampled, place_schema(docs, 1)), ["key0"])
-    shared = materialize(positions_by_row(names, "__sampled"))
-    release_shuffles(docs.sparkSession)
+    shared = stored(positions_by_row(names, "__sampled"))
     moved = docs.withColumn(text_column, packed(text_column))
     near = attach(moved, shared).mapInArrow(whole, place_schema(docs, 2))
     repeated = positions_by_row(repeated_places(near, ["key0", "key1"]), "__whole")
