@@ -165,6 +165,22 @@ def _access_domains(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
+def _monthly_share(
+    people: DataFrame, active: DataFrame, on: list[str], group: str, total: str, part: str, share: str
+) -> DataFrame:
+    """Distinct people per month and ``group``, how many of them ``active`` lists on any day, and their share.
+
+    People are marked once and reduced to a row per month, group and person
+    before counting, so their daily rows are read a single time.
+    """
+    marked = people.join(active.select(*on).distinct().withColumn("_active", F.lit(1)), on, "left")
+    persons = marked.groupBy(month_start("view_date").alias("month"), group, "user_id").agg(
+        F.max("_active").alias("_active"))
+    return persons.groupBy("month", group).agg(
+        F.count("user_id").alias(total), F.count(F.when(F.col("user_id").isNotNull(), F.col("_active"))).alias(part)
+    ).withColumn(share, _ratio(part, total, 100.0))
+
+
 def domain_penetration(tables: Tables, settings: Settings) -> DataFrame:
     """Monthly share of each department's licensed audience that used the department's content."""
     audience = domain_audience(tables, settings)
@@ -175,16 +191,8 @@ def domain_penetration(tables: Tables, settings: Settings) -> DataFrame:
         .join(accounts, ["system_user_id", "view_date"])
         .select("view_date", "user_id", F.col("project_domain").alias("domain"))
     )
-    reached = audience.join(used, ["view_date", "user_id", "domain"], "left_semi")
-    den = audience.groupBy(month_start("view_date").alias("month"), "domain").agg(
-        F.count_distinct("user_id").alias("audience")
-    )
-    num = reached.groupBy(month_start("view_date").alias("month"), "domain").agg(
-        F.count_distinct("user_id").alias("reached")
-    )
-    out = den.join(num, ["month", "domain"], "left").withColumn("reached", F.coalesce("reached", F.lit(0)).cast("long"))
-    return out.select("month", "domain", "audience", "reached", _ratio("reached", "audience", 100.0).alias(
-        "penetration_pct"))
+    return _monthly_share(
+        audience, used, ["view_date", "user_id", "domain"], "domain", "audience", "reached", "penetration_pct")
 
 
 def department_engagement(tables: Tables, settings: Settings) -> DataFrame:
@@ -198,18 +206,8 @@ def department_engagement(tables: Tables, settings: Settings) -> DataFrame:
     active = _person_days(access_rows(tables, settings)).select(
         "system_user_id", F.col("event_date").alias("view_date")
     )
-    engaged = members.join(active, ["system_user_id", "view_date"], "left_semi")
-    den = members.groupBy(month_start("view_date").alias("month"), "group_domain").agg(
-        F.count_distinct("user_id").alias("members")
-    )
-    num = engaged.groupBy(month_start("view_date").alias("month"), "group_domain").agg(
-        F.count_distinct("user_id").alias("engaged")
-    )
-    out = den.join(num, ["month", "group_domain"], "left").withColumn(
-        "engaged", F.coalesce("engaged", F.lit(0)).cast("long")
-    )
-    return out.select("month", "group_domain", "members", "engaged",
-                      _ratio("engaged", "members", 100.0).alias("engagement_pct"))
+    return _monthly_share(
+        members, active, ["system_user_id", "view_date"], "group_domain", "members", "engaged", "engagement_pct")
 
 
 def access_by_department(tables: Tables, settings: Settings) -> DataFrame:
