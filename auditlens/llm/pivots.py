@@ -7,8 +7,8 @@ list exactly if they share at least two of them; a pair that meets in several
 lists counts in the first one only. Cosines then verify the candidates.
 
 Lists are compared in blocks of bounded size spread over tasks. Tasks return
-per vector how many others it is linked to, and just enough links to connect
-what belongs together; pairs are never written out.
+per vector how many others it is linked to and one member of the group that its
+links connect it to there; pairs are never written out.
 """
 
 from __future__ import annotations
@@ -45,11 +45,28 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
 
 
-def _first_shared_pair(a: np.ndarray, b: np.ndarray, pivots: int) -> np.ndarray:
-    """For rows of leading pivots, the smallest pair number both have."""
-    shared = np.where((a[:, :, None] == b[:, None, :]).any(axis=2), a, pivots)
-    shared = np.sort(shared, axis=1)
-    return shared[:, 0] * pivots + shared[:, 1]
+def _earlier(near: np.ndarray, first: int, second: int) -> np.ndarray:
+    """Per row of leading pivots, a mark for each that comes before ``second`` and is not ``first``.
+
+    Two rows of the list (first, second) meet in no list before it exactly if they share no mark.
+    """
+    marks = np.zeros((len(near), second + 1), np.float32)
+    np.put_along_axis(marks, np.minimum(near, second), 1, axis=1)
+    marks[:, first] = 0
+    return marks[:, :second]
+
+
+def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of ``a[i]`` and ``b[i]`` for every i; ``root`` holds the smallest row of each row's group."""
+    while True:
+        x, y = root[a], root[b]
+        apart = x != y
+        if not apart.any():
+            return
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root[:] = root[root]
 
 
 def near_duplicate_vectors(
@@ -105,29 +122,27 @@ def near_duplicate_vectors(
         "low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
     def compare(table: pa.Table) -> pa.Table:
-        number, own = table["list"][0].as_py(), np.asarray(table["own"])
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        own, low, high = np.asarray(table["own"]), table["low"][0].as_py(), table["high"][0].as_py()
         vectors, near = _unit(matrix(table["v"])), matrix(table["near"]).astype(np.int64)
         names, sizes = np.asarray(table["class"]), np.asarray(table["size"])
+        earlier = _earlier(near, *divmod(table["list"][0].as_py(), count))
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        links, hub = np.zeros(len(own), np.int64), names.copy()
+        links, root = np.zeros(len(own), np.int64), np.arange(len(own))
         for start in range(0, len(left), 256):
             part = left[start:start + 256]
-            a, b = np.nonzero(vectors[part] @ vectors[right].T >= min_cosine - 1e-9)
-            a, b = part[a], right[b]
+            cosine = vectors[part] @ vectors[right].T
+            linked = (cosine >= min_cosine - 1e-9) & (earlier[part] @ earlier[right].T == 0)
             if low == high:
-                a, b = a[a < b], b[a < b]
-            for at in range(0, len(a), 100_000):
-                x, y = a[at:at + 100_000], b[at:at + 100_000]
-                sure = np.einsum("ij,ij->i", vectors[x], vectors[y]) >= min_cosine
-                x, y = x[sure], y[sure]
-                np.minimum.at(hub, x, names[y])
-                np.minimum.at(hub, y, names[x])
-                first = _first_shared_pair(near[x], near[y], count) == number
-                np.add.at(links, x[first], sizes[y[first]])
-                np.add.at(links, y[first], sizes[x[first]])
-        said = np.flatnonzero((links > 0) | (hub != names))
-        return pa.table({"class": pa.array(names[said]), "links": pa.array(links[said]), "hub": pa.array(hub[said])})
+                linked &= part[:, None] < right
+            # Next to the limit the sum is taken again in an order that no block size changes.
+            x, y = np.nonzero(linked & (cosine < min_cosine + 1e-9))
+            linked[x, y] = np.einsum("ij,ij->i", vectors[part[x]], vectors[right[y]]) >= min_cosine
+            links[part] += linked @ sizes[right]
+            links[right] += sizes[part] @ linked
+            x, y = np.nonzero(linked)
+            _unite(root, part[x], right[y])
+        said = np.flatnonzero(links)
+        return pa.table({"class": pa.array(names[said]), "links": pa.array(links[said]), "hub": pa.array(names[root[said]])})
 
     found = materialize(met.groupBy("label", "list", "low", "high").applyInArrow(
         compare, "class bigint, links bigint, hub bigint"))

@@ -39,6 +39,20 @@ def test_pivot_index_finds_links_and_groups(spark):
     assert pivots.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_chains_and_stars_of_links_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(pivots, "PIVOTS", pivots.LEADING)  # so few that all vectors meet
+    axes, turns = np.eye(23), 0.15 * np.arange(20)
+    star = [axes[0], *(0.985 * axes[0] + np.sqrt(1 - 0.985**2) * axes[3:])]
+    chain = np.outer(np.cos(turns), axes[1]) + np.outer(np.sin(turns), axes[2])
+    ids = np.random.default_rng(5).permutation(41)
+    rows = [(int(i), [float(x) for x in v], 1) for i, v in zip(ids, [*star, *chain])]
+    got = {r["vec_id"]: r for r in pivots.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i]["n_links"] for i in ids] == [20] + [1] * 20 + [1] + [2] * 18 + [1]
+    assert {got[i]["component_id"] for i in ids[:21]} == {min(ids[:21])}
+    assert {got[i]["component_id"] for i in ids[21:]} == {min(ids[21:])}
+    assert sum(r["kept"] for r in got.values()) == 2
+
+
 def test_graph_search_recalls_the_nearest(spark):
     rows = clustered(3000)
     df = spark.createDataFrame(rows + ODD, SCHEMA)
