@@ -25,13 +25,26 @@ from auditlens.llm.vectors import matrix, usable
 from auditlens.operators.graph import connected_components
 from auditlens.session import materialize
 
-# Reference points, drawn from the vectors by a hash of their ids, and how many
-# of them describe a vector.
+# Reference points and how many of them describe a vector.
 PIVOTS, LEADING = 256, 6
+# Pivots come from about this many distinct vectors, drawn by a hash, and are less
+# alike than this cosine: the copies in a large group would otherwise supply many
+# pivots that each of them sees in another order.
+SAMPLE_ROWS, PIVOT_COSINE = 4096, 0.8
 # Most vectors of one list that are compared with as many others at once.
 BLOCK_ROWS = 2048
 
 
+def separate(vectors: np.ndarray) -> np.ndarray:
+    """Up to ``PIVOTS`` of the unit ``vectors``, each taken if it is far from all taken before."""
+    nearest, taken = np.full(len(vectors), -1.0), []
+    for i in range(len(vectors)):
+        if nearest[i] < PIVOT_COSINE and len(taken) < PIVOTS:
+            taken.append(i)
+            nearest = np.maximum(nearest, vectors @ vectors[i])
+    return vectors[taken]
+
+
 def leading_pivots(vectors: np.ndarray, pivots: np.ndarray, leading: int = LEADING) -> np.ndarray:
     """Per row, the numbers of its ``leading`` nearest pivots by cosine, nearest first."""
     near = vectors @ pivots.T
@@ -88,12 +101,13 @@ def near_duplicate_vectors(
     classes = materialize(base.filter(F.col("v").isNotNull()).groupBy("label", "v").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("size")).withColumn(
         "class", F.xxhash64("label", "v")))
-    drawn = classes.orderBy(F.xxhash64("v"), "class").select("v").limit(PIVOTS).collect()
+    every = max(1, -(-classes.count() // SAMPLE_ROWS))
+    drawn = classes.filter(F.pmod(F.xxhash64("v", F.lit("pivot")), F.lit(every)) == 0).select("class", "v").collect()
     out = base.select("id")
     if not drawn:
         return out.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    pivots = _unit(np.array([r["v"] for r in drawn], np.float64))
+    pivots = separate(_unit(np.array([r["v"] for r in sorted(drawn, key=lambda r: r["class"])], np.float64)))
     count = max(len(pivots), LEADING)
     if len(pivots) < LEADING:
         pivots = np.vstack([pivots, np.zeros((LEADING - len(pivots), pivots.shape[1]))])

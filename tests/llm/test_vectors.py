@@ -53,6 +53,20 @@ def test_chains_and_stars_of_links_stay_whole(spark, monkeypatch):
     assert sum(r["kept"] for r in got.values()) == 2
 
 
+def test_links_are_found_where_a_third_are_near_copies(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(1500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[:500] = 0.995 * x[0] + np.sqrt(1 - 0.995**2) * x[:500]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    rows = [(i, [float(c) for c in v], 1) for i, v in enumerate(x)]
+    got = pivots.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    want = (x @ x.T >= 0.98).sum(axis=1) - 1
+    found = np.array([r["n_links"] for r in sorted(got, key=lambda r: r["vec_id"])])
+    assert want.sum() > 200_000 and (found <= want).all() and found.sum() >= 0.9 * want.sum(), found.sum() / want.sum()
+    assert sum(r["kept"] for r in got) == 1001
+
+
 def test_graph_search_recalls_the_nearest(spark):
     rows = clustered(3000)
     df = spark.createDataFrame(rows + ODD, SCHEMA)
