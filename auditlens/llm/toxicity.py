@@ -2,8 +2,8 @@
 
 Voters are words and word beginnings. The lexicon proposes some and the
 labelled rows propose the rest: terms that stand in toxic rows far more often
-than elsewhere. Each voter says "toxic" for a text that uses its term and
-otherwise abstains; the given label is one more voter, which may err as well. A
+than elsewhere, and more often than chance explains. Each voter says "toxic" for
+a text that uses its term and otherwise abstains; the given label is one more voter, which may err as well. A
 generative label model estimates how often each voter is right and which voters
 echo each other, and turns the votes on every fitted row into the probability
 that it is toxic. A linear classifier trained on those probabilities, from the
@@ -25,13 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIT_ROWS = 40_000
-VOTERS = 200
+VOTERS = 400
 PREFIX_LENGTHS = (4, 5, 6)
 # Insults that vote even where the labelled rows are too few to show them.
 LEXICON = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-# A proposed term must be this many times as frequent in toxic rows as in
-# others, and stand in this share of the toxic rows.
-LIFT, SUPPORT, LEAST_ROWS = 20.0, 0.02, 3
+# A proposed term must stand in this many toxic rows, be this many times as
+# frequent in them as in others, and differ by this likelihood ratio statistic,
+# which one in 2,000 terms reaches by chance. No share of all toxic rows is asked
+# for, as the words of a small language or theme would never have it.
+LEAST_ROWS, LIFT, SIGNIFICANT = 3, 20.0, 12.0
 # How often the given label is taken to say "toxic" of a toxic and of a clean text.
 LABEL_RIGHT, LABEL_WRONG = 0.95, 0.02
 WORD = re.compile(r"[^\W\d_]+")
@@ -82,9 +84,19 @@ def propose_voters(labelled: DataFrame) -> list[str]:
     positive, negative = max(totals[0], 1), max(totals[1], 1)
     counts = labelled.select("toxic", F.explode(terms("text")).alias("term")).groupBy("term").agg(
         F.count_if(toxic).alias("p"), F.count_if(~toxic).alias("n"))
-    lift = (F.col("p") / positive) / ((F.col("n") + 1) / negative)
-    telling = counts.filter((F.col("p") >= max(LEAST_ROWS, SUPPORT * positive)) & (lift >= LIFT))
-    found = telling.orderBy(F.col("p").desc(), F.length("term"), "term").limit(VOTERS).collect()
+    p, n, rows = F.col("p"), F.col("n"), positive + negative
+
+    def surprise(seen, among):
+        """What ``seen`` rows add to the statistic if the term's share among ``among`` were that among all rows."""
+        return F.when(seen > 0, 2 * seen * F.ln(seen * rows / among)).otherwise(0.0)
+
+    used, unused = p + n, rows - p - n
+    ratio = surprise(p, used * positive) + surprise(n, used * negative) + (
+        surprise(positive - p, unused * positive) + surprise(negative - n, unused * negative))
+    lift = (p / positive) / ((n + 1) / negative)
+    telling = counts.filter((p >= LEAST_ROWS) & (lift >= LIFT)).withColumn("ratio", F.round(ratio, 6))
+    found = telling.filter(F.col("ratio") >= SIGNIFICANT).orderBy(
+        F.desc("ratio"), F.length("term"), "term").limit(VOTERS).collect()
     known = [f"{w} " for w in LEXICON]
     return list(dict.fromkeys(known + [r["term"] for r in found]))[:VOTERS]
 
@@ -93,7 +105,8 @@ def label_model(votes: np.ndarray, label: np.ndarray, rounds: int = 50) -> np.nd
     """The probability that each row is toxic, given its 0/1 votes and its label, by expectation maximisation.
 
     Voters are independent given the class except where they echo each other:
-    voters that mostly vote together share one vote between them.
+    voters that mostly vote together share one vote between them. A voter that
+    abstains says nothing: most know the words of one language only.
     """
     centred = votes - votes.mean(axis=0)
     norm = np.sqrt((centred**2).sum(axis=0)) + 1e-9
@@ -107,8 +120,7 @@ def label_model(votes: np.ndarray, label: np.ndarray, rounds: int = 50) -> np.nd
         mass = posterior.sum()
         right = (posterior @ votes + 0.5) / (mass + 1)
         wrong = ((1 - posterior) @ votes + 0.5) / (len(votes) - mass + 1)
-        odds = np.log(prior / (1 - prior)) + given + votes @ (share * np.log(right / wrong)) + (
-            (1 - votes) @ (share * np.log((1 - right) / (1 - wrong))))
+        odds = np.log(prior / (1 - prior)) + given + votes @ (share * np.log(right / wrong))
         before, posterior = posterior, 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         if np.abs(posterior - before).max() < 1e-6:
             break

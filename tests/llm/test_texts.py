@@ -177,3 +177,14 @@ def test_toxicity_is_learned_and_holds_on_other_rows(spark, no_documents):
     assert all(got[i]["predicted"] == int(i % 5 == 0) for i in range(300, 600))
     assert got[600]["score"] == got[601]["score"] < 0.3
     assert toxicity.fit_and_score(no_documents, labels).count() == 0
+
+
+def test_toxic_words_of_a_small_language_vote(spark):
+    from tests.llm.conftest import words
+
+    # Made-up texts: one toxic row in 66 uses a word of its own.
+    insult = {i: "malvado" if i % 330 == 0 else "idiot" for i in range(0, 2400, 5)}
+    docs = spark.createDataFrame([(i, " ".join([*words(i, 30), insult.get(i, "")])) for i in range(2400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(2000)], "doc_id long, toxic int")
+    got = by_id(toxicity.fit_and_score(docs, labels))
+    assert [i for i in range(2000, 2400) if got[i]["predicted"]] == list(range(2000, 2400, 5))
