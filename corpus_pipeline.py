@@ -35,13 +35,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, unchanged.
+    """One document of each group of near copies, unchanged: the one with the smallest id.
 
-    Documents without words are no copies of each other's content and stay.
+    Documents without an id come after all others. Rows that are equal in
+    everything are copies like any other, and so are documents without words.
     """
-    groups = simhash.near_duplicate_groups(docs, shingle=3, max_distance=2)
-    return docs.select(*COLUMNS).join(
-        groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "doc_id", "left_semi")
+    # Unlike the id alone, the key is never null and tells rows apart that share an id.
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text", "lang", "source").alias("content"))
+    keyed = docs.select(*COLUMNS, key.alias("key"))
+    groups = simhash.near_duplicate_groups(keyed, id_column="key", shingle=3, max_distance=2)
+    first = groups.select(F.col("component_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
