@@ -6,8 +6,10 @@ distance pruning keeps a neighbour only if none kept before is closer to it by
 the factor ``ALPHA``, which leaves short and long edges. A beam search then
 answers every query in every shard and the best answers are merged.
 
-Inner products turn into distances by one added component that gives all
-vectors of a shard the same length. Copies of a vector are one point of the
+Graphs are built by distance: one added component gives all vectors of a shard
+the same length, so the nearest have the largest inner product. A shard holds
+vectors of similar length only, as one far longer would drown the differences
+between the others. Queries rank by the inner product itself. Copies of a vector are one point of the
 graph that carries its smallest ids, so copies never crowd a beam.
 """
 
@@ -30,14 +32,17 @@ BATCH = 256
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray, beam: int,
-                step: int = 4) -> tuple[np.ndarray, np.ndarray]:
+                step: int = 4, by_product: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(point, squared distance) of the ``beam`` nearest points met per query, nearest first.
 
     Each round expands the ``step`` nearest points of every beam that are not
-    yet expanded. Missing answers are point -1 at infinite distance.
+    yet expanded. Missing answers are point -1 at infinite distance. With
+    ``by_product`` the largest inner product is nearest, and -2 times it the distance.
     """
     rows = np.arange(len(queries))[:, None]
     norms, own = (points**2).sum(axis=1), (queries**2).sum(axis=1)[:, None]
+    if by_product:
+        norms, own = np.zeros_like(norms), np.zeros_like(own)
     met = np.zeros((len(queries), len(points) + 1), bool)
     met[:, -1] = met[:, entry] = True
     found = np.full((len(queries), beam), -1)
@@ -119,6 +124,13 @@ def build_graph(points: np.ndarray) -> tuple[np.ndarray, int]:
     return edges, entry
 
 
+def _length_class(vector: str) -> Column:
+    """A number that vectors share whose lengths differ by a factor of four at most."""
+    longest = F.array_max(F.transform(vector, F.abs))
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / longest) * (x / longest))
+    return F.round((F.ln(longest) + F.ln(squares) / 2) / np.log(4.0)).cast("int")
+
+
 def nearest_by_inner_product(
     rows: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
@@ -135,26 +147,35 @@ def nearest_by_inner_product(
     # Of any number of copies, the k + 1 smallest ids are all that an answer can hold.
     copy = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     points = materialize(base.select("id", "v").withColumn("n", copy).filter(F.col("n") <= k + 1).groupBy("v").agg(
-        F.array_sort(F.collect_list("id")).alias("ids")))
+        F.array_sort(F.collect_list("id")).alias("ids")).withColumn("length", _length_class("v")))
     asked = base.filter("asks").select("v").distinct()
-    shards = max(1, -(-points.count() // SHARD_ROWS))
+    shards, dealt = 0, []
+    for length, n in sorted(points.groupBy("length").count().collect()):
+        own = -(-n // SHARD_ROWS)
+        dealt += [F.lit(length), F.struct(F.lit(shards).alias("first"), F.lit(own).alias("n"))]
+        shards += own
     blocks = max(1, -(-asked.count() // QUERY_ROWS))
     spread = F.xxhash64("v", F.lit("graph"))
     kind = dict(base.dtypes)["id"]
+    if not shards:
+        return base.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(id_column),
+                           F.lit(0.0).alias("score")).limit(0)
+    place = F.create_map(*dealt)[F.col("length")]
 
     def build(table: pa.Table) -> pa.Table:
         vectors = matrix(table["v"])
+        vectors = vectors / np.abs(vectors).max()
         length = (vectors**2).sum(axis=1)
         added = np.sqrt(np.maximum(length.max() - length, 0))
         edges, entry = build_graph(np.hstack([vectors, added[:, None]]).astype(np.float32))
         ids = table["ids"].cast(pa.list_(table["ids"].type.value_type))
-        table = table.set_column(table.schema.get_field_index("ids"), "ids", ids)
-        return table.append_column("added", pa.array(added)).append_column(
+        table = table.set_column(table.schema.get_field_index("ids"), "ids", ids).drop_columns(["length"])
+        return table.append_column(
             "edges", pa.array(list(edges[:-1].astype(np.int32)), pa.list_(pa.int32()))).append_column(
             "place", pa.array(np.arange(len(edges) - 1))).append_column("entry", pa.array([entry] * table.num_rows))
 
-    graph = materialize(points.withColumn("shard", F.pmod(spread, F.lit(shards))).groupBy("shard").applyInArrow(
-        build, f"v array<double>, ids array<{kind}>, shard bigint, added double, edges array<int>, place bigint, entry bigint"))
+    graph = materialize(points.withColumn("shard", place["first"] + F.pmod(spread, place["n"])).groupBy("shard").applyInArrow(
+        build, f"v array<double>, ids array<{kind}>, shard bigint, edges array<int>, place bigint, entry bigint"))
 
     def search(shard: pa.Table, queries: pa.Table) -> pa.Table:
         schema = pa.schema([("v", pa.list_(pa.float64())), ("ids", pa.list_(shard["ids"].type.value_type)), ("score", pa.float64())])
@@ -162,12 +183,12 @@ def nearest_by_inner_product(
             return schema.empty_table()
         shard = shard.sort_by("place")
         vectors, asked = matrix(shard["v"]), matrix(queries["v"])
-        points = np.hstack([vectors, np.asarray(shard["added"])[:, None]]).astype(np.float32)
+        points = (vectors / np.abs(vectors).max()).astype(np.float32)
         edges = np.vstack([matrix(shard["edges"]).astype(np.int64), np.full((1, DEGREE), -1)])
-        sought = np.hstack([asked, np.zeros((len(asked), 1))]).astype(np.float32)
+        sought = (asked / np.abs(asked).max(axis=1, keepdims=True)).astype(np.float32)
         query, point, score = [], [], []
         for start in range(0, len(asked), BATCH):
-            found, _ = beam_search(points, edges, shard["entry"][0].as_py(), sought[start:start + BATCH], SEARCH_BEAM)
+            found, _ = beam_search(points, edges, shard["entry"][0].as_py(), sought[start:start + BATCH], SEARCH_BEAM, by_product=True)
             row, column = np.nonzero(found[:, :2 * k + 2] >= 0)
             query.append(row + start)
             point.append(found[row, column])

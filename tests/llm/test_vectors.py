@@ -85,3 +85,14 @@ def test_graph_search_recalls_the_nearest(spark):
     few = graph_search.nearest_by_inner_product(spark.createDataFrame(rows[38:43], SCHEMA), F.col("vec_id") == 40)
     assert few.count() == 4
     assert graph_search.nearest_by_inner_product(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).count() == 0
+
+
+def test_one_very_long_vector_does_not_hide_the_others(spark):
+    x = np.random.default_rng(4).normal(size=(1500, 16))
+    x[7] *= 10_000
+    df = spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in graph_search.nearest_by_inner_product(df, F.col("vec_id") % 20 == 0).collect()}
+    score = x @ x.T
+    np.fill_diagonal(score, -np.inf)
+    want = {(q, int(i)) for q in range(0, 1500, 20) for i in np.argsort(-score[q])[:20]}
+    assert len(got) == len(want) and len(got & want) >= 0.9 * len(want)
