@@ -1,15 +1,13 @@
 """Packing tokenized documents into as few training sequences as possible.
 
-Documents longer than a sequence are cut; the pieces are then fitted by best
-fit in bulk-synchronous rounds. A round sorts the open pieces and the gaps left
-in the sequences by size and sweeps over both: each piece, longest first, is
-matched with the smallest gap that still holds it. Pieces that want the same gap
-are resolved by their rank, all gaps shrink at once, and the next round starts.
-
-Sizes are whole numbers up to the sequence length, so a sorted run of equal
-sizes is one class and a match is a pair of rank ranges. The sweep works on the
-table of class sizes, bounded by the sequence length whatever the corpus; the
-pieces and sequences themselves stay distributed and are joined by rank.
+Documents longer than a sequence are cut; the pieces are then fitted by best fit
+decreasing: each piece, longest first, goes into the smallest gap that holds it.
+
+Sizes are whole numbers up to the sequence length, so pieces of equal length are
+one class and a match is a pair of rank ranges. One pass over the table of class
+sizes on the driver settles all matches. The table is bounded by the sequence
+length whatever the corpus, so there is nothing to gain from distributed rounds;
+the pieces and sequences themselves stay distributed and are joined by rank.
 """
 
 from __future__ import annotations
