@@ -167,8 +167,13 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 2) -> DataFra
     crowded = probes.join(long, key, "left_semi").select("fingerprint").distinct()
     # At most one member per bit and the neighbour itself share a neighbour.
     neighbours = crowded.select("fingerprint", F.explode(_within(fp, list(range(BITS)), 1)).alias("neighbour"))
-    first = F.min("fingerprint").over(Window.partitionBy("neighbour"))
-    through = neighbours.select("fingerprint", first.alias("other")).filter(
+    if max_distance == 1:
+        # The smallest member may be two bits from the others: link to the neighbours that exist.
+        met = neighbours.join(fingerprints.select(fp.alias("other")), F.col("neighbour") == F.col("other"))
+    else:
+        first = F.min("fingerprint").over(Window.partitionBy("neighbour"))
+        met = neighbours.select("fingerprint", first.alias("other"))
+    through = met.select("fingerprint", "other").filter(
         (fp != F.col("other")) & (F.bit_count(fp.bitwiseXOR(F.col("other"))) <= max_distance))
     return pairs.select(fp.alias("src"), F.col("other").alias("dst")).unionByName(
         through.select(fp.alias("src"), F.col("other").alias("dst")))

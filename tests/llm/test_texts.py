@@ -188,3 +188,11 @@ def test_toxic_words_of_a_small_language_vote(spark):
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(2000)], "doc_id long, toxic int")
     got = by_id(toxicity.fit_and_score(docs, labels))
     assert [i for i in range(2000, 2400) if got[i]["predicted"]] == list(range(2000, 2400, 5))
+
+
+def test_crowded_fingerprints_one_bit_apart_are_all_linked(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "LONG_LIST", 1)
+    values = sorted({int(x) for x in np.random.default_rng(6).integers(0, 2**9, 150)})
+    df = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    links = {(min(a, b), max(a, b)) for a, b in simhash.fingerprint_links(df, 1).collect()}
+    assert links == {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() == 1}
