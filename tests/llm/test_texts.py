@@ -191,7 +191,7 @@ def test_toxic_words_of_a_small_language_vote(spark):
 
 
 def test_crowded_fingerprints_one_bit_apart_are_all_linked(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "LONG_LIST", 1)
+    monkeypatch.setattr(simhash, "LONG_LIST", 0)  # every list is long
     values = sorted({int(x) for x in np.random.default_rng(6).integers(0, 2**9, 150)})
     df = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     links = {(min(a, b), max(a, b)) for a, b in simhash.fingerprint_links(df, 1).collect()}
