@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.llm import graph_search, line_windows, packing, passages, pieces, pivots, sharding, simhash, strings, toxicity
+from auditlens.llm import (
+    centroids, graph_search, line_windows, mixing, packing, passages, pieces, pivots, resampling, sharding, simhash,
+    strings, toxicity)
 from auditlens.session import materialize
 
 SHARDS = 8
@@ -100,3 +102,25 @@ def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(materialize(packing.tokenized_pieces(docs, tokenizer)))
+
+
+def target_like_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts and its rank if it is among the tenth drawn by it."""
+    return resampling.resample(_table(spark, location, "documents"), _table(spark, location, "benchmark"), percent=10)
+
+
+def mixed_sources(spark: SparkSession, location: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes that is half as large again as the corpus."""
+    rows = mixing.measured(_table(spark, location, "documents"))
+    sources = mixing.source_targets(rows)
+    taken = mixing.mix(rows, sources).groupBy("row").agg(F.sum("n_words").alias("taken"))
+    found = rows.join(F.broadcast(sources.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
+    return found.join(taken, "row", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def embedding_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding's cluster among 16, its squared distance from the centroid and the clusters' inertias."""
+    found = centroids.cluster_vectors(_table(spark, location, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
