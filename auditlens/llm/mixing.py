@@ -187,6 +187,7 @@ def mix(rows: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, see
         return rows.sparkSession.createDataFrame([], f"shard bigint, slot bigint, start bigint, row bigint, "
                                                      f"id {dict(rows.dtypes)['id']}, first bigint, n_words bigint")
     taken = F.least("end", "length") - F.col("start")
-    runs = _slots(sources, block_words, seed).join(_pieces(rows, sources, block_words), ["number", "block"])
+    # The planner takes the slots for as few as the rows that draw them, and would broadcast them all.
+    runs = _slots(sources, block_words, seed).hint("merge").join(_pieces(rows, sources, block_words), ["number", "block"])
     return runs.withColumn("n_words", taken).filter("n_words > 0").select(
         "shard", "slot", "start", "row", "id", "first", "n_words")
