@@ -17,6 +17,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,11 @@ WORD_MEMORY = 300_000
 RANK_GROUPS = 64
 
 
+def _runs(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of all runs [first, first + size), one run after the other."""
+    return np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class WordEncoder:
     """Token ids of whole texts for a tokenizer that drops white space.
 
@@ -50,8 +56,8 @@ class WordEncoder:
         self._closes = np.zeros(self._tokenizer.get_vocab_size(), bool)
         for token, number in self._tokenizer.get_vocab().items():
             self._closes[number] = token.endswith("</w>")
-        self._ids: dict[str, bytes] = {}
-        self._marks = {"": b"", **dict(self._encoded([".", ","]))}
+        self._marks, _ = self._apart([".", ","])
+        self._forget()
 
     @classmethod
     def load(cls, path: str) -> WordEncoder:
@@ -60,34 +66,50 @@ class WordEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _encoded(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Ids of words. Words of letters are encoded as one text, which their last tokens divide again."""
-        apart = [w for w in words if not w.isalpha()]
-        letters = [w for w in words if w.isalpha()]
-        for tokenizer, plain in ((self._bare, [w for w in letters if w.isascii()]),
-                                 (self._tokenizer, [w for w in letters if not w.isascii()])):
-            ids = np.array(tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
-            ends = ((np.flatnonzero(self._closes[ids]) + 1) * ids.itemsize).tolist() if len(ids) else []
-            if len(ends) == len(plain):
-                joined = ids.tobytes()
-                yield from zip(plain, (joined[start:end] for start, end in zip([0, *ends], ends)))
-            else:
-                apart += plain
-        for word, found in zip(apart, self._tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
-            yield word, np.array(found.ids, "<u4").tobytes()
-
-    def _remembered(self, stems: list[str]) -> list[bytes]:
-        """Ids of distinct word stems; those met for the first time are encoded."""
-        new = [s for s in stems if s not in self._ids]
-        if len(self._ids) + len(new) > WORD_MEMORY:
+    def _forget(self) -> None:
+        self._stems, self._ids, self._sizes = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def _apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int64)
+
+    def _together(self, tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, ids per word) of words of letters, encoded as one text, which their last tokens divide again."""
+        text = " ".join(words.to_pylist())
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self._closes[ids]) + 1 if len(ids) else np.zeros(0, np.int64)
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._apart(words.to_pylist())
+
+    def _learn(self, stems: pa.Array) -> None:
+        """Encode new stems and remember them."""
+        letters, ascii_ = (np.asarray(kind(stems)) for kind in (pc.utf8_is_alpha, pc.string_is_ascii))
+        for own, encode in ((letters & ascii_, partial(self._together, self._bare)),
+                            (letters & ~ascii_, partial(self._together, self._tokenizer)),
+                            (~letters, lambda words: self._apart(words.to_pylist()))):
+            chosen = stems.filter(pa.array(own))
+            for start in range(0, len(chosen), 10_000):
+                part = chosen.slice(start, 10_000)
+                ids, sizes = encode(part)
+                self._stems = pa.concat_arrays([self._stems, part])
+                self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
+
+    def _known(self, stems: pa.Array) -> np.ndarray:
+        """The places of distinct word stems among those remembered; the ones met for the first time are encoded."""
+        found = pc.index_in(stems, self._stems)
+        if len(self._stems) + found.null_count > WORD_MEMORY:
             # Frequent stems are among those in use; the rest is forgotten.
-            self._ids = {s: self._ids[s] for s in stems if s in self._ids}
-        for start in range(0, len(new), 10_000):
-            self._ids.update(self._encoded(new[start:start + 10_000]))
-        return [self._ids[s] for s in stems]
-
-    def _distinct(self, words: pa.Array) -> list[bytes]:
-        """Ids of distinct words.
+            used = np.sort(np.asarray(found.drop_null()))
+            starts = np.cumsum(self._sizes) - self._sizes
+            self._ids = self._ids[_runs(starts[used], self._sizes[used])]
+            self._stems, self._sizes = self._stems.take(pa.array(used)), self._sizes[used]
+            found = pc.index_in(stems, self._stems)
+        if found.null_count:
+            self._learn(stems.filter(found.is_null()))
+            found = pc.index_in(stems, self._stems)
+        return np.asarray(found)
+
+    def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, ids per word) of distinct words.
 
         ASCII words are looked up in lower case, and words without the full
         stop or comma that ends them, which is always a token of its own.
@@ -96,23 +118,26 @@ class WordEncoder:
         words = pc.if_else(plain, pc.ascii_lower(words), words)
         marked = pc.match_substring_regex(words, r"\p{L}[.,]$")
         stems = pc.if_else(marked, pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
-        ids = self._remembered(stems.dictionary.to_pylist())
-        ends = pc.if_else(marked, pc.utf8_slice_codeunits(words, -1), "").to_pylist()
-        return [ids[stem] + self._marks[end] for stem, end in zip(stems.indices.to_pylist(), ends)]
+        stem = self._known(stems.dictionary)[np.asarray(stems.indices)]
+        marked, commas = np.asarray(marked), np.asarray(pc.ends_with(words, ","))
+        own = self._sizes[stem]
+        sizes = own + marked
+        ids, ends = np.empty(sizes.sum(), "<u4"), np.cumsum(sizes)[marked] - 1
+        inner = np.ones(len(ids), bool)
+        inner[ends] = False
+        ids[inner] = self._ids[_runs((np.cumsum(self._sizes) - self._sizes)[stem], own)]
+        ids[ends] = self._marks[commas[marked].astype(int)]
+        return ids, sizes
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of every text; nulls are not allowed."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        found = self._distinct(coded.dictionary)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids, firsts = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes
+        ids, sizes = self._distinct(coded.dictionary)
         word = np.asarray(coded.indices)
-        ends = np.cumsum(sizes[word])
-        places = np.repeat(firsts[word] - ends + sizes[word], sizes[word])
-        places += np.arange(len(places))
+        ends = np.append(0, np.cumsum(sizes[word]))
         last_words = np.cumsum(np.asarray(words.value_lengths()))
-        yield from np.split(ids[places], np.append(0, ends)[last_words[:-1]])
+        yield from np.split(ids[_runs((np.cumsum(sizes) - sizes)[word], sizes[word])], ends[last_words[:-1]])
 
 
 def tokenized_pieces(
