@@ -11,9 +11,9 @@ before it.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 MARK = "▁"  # stands for a space
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-# Distinct words whose ids, and pairs of pieces whose fit, a Python worker remembers.
-WORD_MEMORY = PAIR_MEMORY = 500_000
+# Distinct words in each half of the memory of a Python worker, and pairs of pieces whose fit it remembers.
+WORD_MEMORY, PAIR_MEMORY = 250_000, 500_000
 
 
 class PieceModel:
@@ -36,15 +36,19 @@ class PieceModel:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.vocab_size()
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) for i in range(size)]
-        self._ids = {model.id_to_piece(i): i for i in range(size) if not special[i]}
-        self._scores = {piece: model.get_score(i) for piece, i in self._ids.items()}
+        ids = {model.id_to_piece(i): i for i in range(size) if not special[i]}
+        self._scores = {piece: model.get_score(i) for piece, i in ids.items()}
+        # The number of every piece, and -1 for a string that only begins one.
+        self._numbers = {piece[:n]: -1 for piece in ids for n in range(1, len(piece))} | ids
+        self._nothing, self._pieces = size, [model.id_to_piece(i) for i in range(size)] + [""]
+        self._written = [i.to_bytes(4, "little") for i in range(size)] + [b""]
         self._bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._texts = [b"" if special[i] else model.id_to_piece(i).replace(MARK, " ").encode() for i in range(size)]
         for b, i in enumerate(self._bytes):
             self._texts[i] = bytes([b])
-        self._longest = max(map(len, self._ids))
         self._words: dict[str, bytes] = {}
-        self._fits: dict[tuple[str, str], bool] = {}
+        self._older: dict[str, bytes] = {}
+        self._fits: dict[int, bool] = {}
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -54,60 +58,98 @@ class PieceModel:
         return cls._loaded[path]
 
     def merge(self, text: str) -> list[str]:
-        """The pieces of a short text by repeated merging of the best neighbours, leftmost first."""
-        pieces = list(text)
-        while len(pieces) > 1:
-            merges = [(-self._scores[a + b], i) for i, (a, b) in enumerate(zip(pieces, pieces[1:])) if a + b in self._scores]
-            if not merges:
-                break
-            i = min(merges)[1]
-            pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
-        return pieces
-
-    def _fit(self, before: str, piece: str) -> bool:
-        pair = before, piece
-        if pair not in self._fits:
-            if len(self._fits) >= PAIR_MEMORY:
-                self._fits.clear()
-            self._fits[pair] = self.merge(before + piece) == ([before, piece] if before else [piece])
-        return self._fits[pair]
+        """The pieces of a text by repeated merging of the best neighbours, leftmost first."""
+        pieces, scores = list(text), self._scores
+        after, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
+        open_ = [(-scores[a + b], i, a + b) for i, (a, b) in enumerate(zip(text, text[1:])) if a + b in scores]
+        heapify(open_)
+        while open_:
+            _, i, joined = heappop(open_)
+            right = after[i]
+            if not pieces[i] or right == len(text) or pieces[i] + pieces[right] != joined:
+                continue  # one of the two has been merged since
+            pieces[i], pieces[right], after[i] = joined, "", after[right]
+            if after[i] < len(text):
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < len(text):
+                    pair = pieces[left] + pieces[after[left]]
+                    if pair in scores:
+                        heappush(open_, (-scores[pair], left, pair))
+        return [p for p in pieces if p]
+
+    def _fit(self, pair: int) -> bool:
+        """Whether the model leaves a piece and the one before it apart."""
+        if len(self._fits) >= PAIR_MEMORY:
+            self._fits.clear()
+        two = [self._pieces[pair >> 32], self._pieces[pair & 0xFFFFFFFF]]
+        self._fits[pair] = fit = self.merge("".join(two)) == [p for p in two if p]
+        return fit
+
+    def _number(self, piece: str) -> int:
+        """The number of a piece; a character that the model lacks gets a new one and is written as its bytes."""
+        number = self._numbers.get(piece, -1)
+        if number < 0:
+            number = self._numbers[piece] = len(self._pieces)
+            self._pieces.append(piece)
+            self._written.append(b"".join([self._written[self._bytes[b]] for b in piece.encode()]))
+        return number
 
     def _learn(self, words: list[str]) -> None:
         """Encode sorted distinct words, sharing the states of common prefixes."""
-        path, last = "", [""]  # last[i]: the piece that ends the encoding of path[:i]
+        numbers, fits, written = self._numbers, self._fits, self._written
+        # For every prefix of path: the last piece of its encoding, where that begins, and where pieces that may go on begin.
+        path, last, begins, open_ = "", [self._nothing], [0], [()]
         for word in words:
             if word.startswith(MARK * 2):
-                self._words[word] = self._numbers(self.merge(word))  # runs of marks merge by position, not by rank
+                # Runs of marks merge by position, not by rank.
+                self._words[word] = b"".join([written[self._number(piece)] for piece in self.merge(word)])
                 continue
-            shared = len(os.path.commonprefix((path, word)))
-            del last[shared + 1:]
+            shared = 0
+            for a, b in zip(path, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1:], begins[shared + 1:], open_[shared + 1:]
+            going_on = open_[-1]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self._longest), end):
-                    piece = word[start:end]
-                    if (piece in self._ids or start == end - 1) and self._fit(last[start], piece):
-                        last.append(piece)
-                        break
+                found, tried, going_on = -1, going_on, []
+                for start in (*tried, end - 1):  # the longest piece first
+                    number = numbers.get(word[start:end])
+                    if number is None:
+                        if start < end - 1:
+                            continue
+                        number = self._number(word[start])
+                    else:
+                        going_on.append(start)
+                        if number < 0 and start == end - 1:
+                            number = self._number(word[start])
+                    if found < 0 <= number:
+                        pair = last[start] << 32 | number
+                        fit = fits.get(pair)
+                        if self._fit(pair) if fit is None else fit:
+                            found = number
+                            begins.append(start)
+                last.append(found)
+                open_.append(going_on)
             path, pieces, end = word, [], len(word)
             while end:
-                pieces.append(last[end])
-                end -= len(last[end])
-            self._words[word] = self._numbers(reversed(pieces))
-
-    def _numbers(self, pieces) -> bytes:
-        ids: list[int] = []
-        for piece in pieces:
-            known = self._ids.get(piece)
-            ids.extend([known] if known is not None else [self._bytes[b] for b in piece.encode()])
-        return np.array(ids, "<i4").tobytes()
+                pieces.append(written[last[end]])
+                end = begins[end]
+            pieces.reverse()
+            self._words[word] = b"".join(pieces)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text; an empty text has none."""
         words = [WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = {w for text in words for w in text}.difference(self._words)
+        used = set().union(*words)
+        new = used.difference(self._words)
         if len(self._words) + len(new) > WORD_MEMORY:
-            self._words.clear()
-            new = {w for text in words for w in text}
-        self._learn(sorted(new))
+            # Words met again are recalled from the older half of the memory; the others leave it next time.
+            self._older, self._words, new = self._words, {}, used
+        known = new.intersection(self._older)
+        self._words.update((word, self._older[word]) for word in known)
+        self._learn(sorted(new - known))
         return [np.frombuffer(b"".join(map(self._words.__getitem__, text)), "<i4") for text in words]
 
     def decode(self, ids: list[int]) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from auditlens.llm import line_windows, packing, passages, pieces, sharding, simhash, toxicity
+from auditlens.llm import line_windows, packing, passages, pieces, sharding, simhash, strings, toxicity
 
 
 def by_id(df, key="doc_id"):
@@ -196,3 +197,27 @@ def test_crowded_fingerprints_one_bit_apart_are_all_linked(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in values], "fingerprint long")
     links = {(min(a, b), max(a, b)) for a, b in simhash.fingerprint_links(df, 1).collect()}
     assert links == {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() == 1}
+
+
+def test_long_runs_of_spaces_are_encoded_like_the_library(tokenizers):
+    path = f"{tokenizers}/piece_bpe_32k.model"
+    texts = [" " * 100_000, " " * 37 + "x" + " " * 16 + "y  ", "b" * 5000, "ab " * 300]
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert [ids.tolist() for ids in pieces.PieceModel(path).encode(texts)] == [library.encode(t) for t in texts]
+
+
+def test_strings_in_more_than_one_place_go_wherever_they_stand(spark, odd_documents, no_documents, odd_texts):
+    length = 80
+    data = [(t or "").encode() for t in odd_texts]
+    places = Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
+    got = {r["doc_id"]: r for r in strings.drop_repeated_strings(odd_documents, length=length).collect()}
+    for i, d in enumerate(data):
+        gone = bytearray(len(d))
+        for at in range(len(d) - length + 1):
+            if places[d[at:at + length]] > 1:
+                gone[at:at + length] = b"\x01" * length
+        assert got[i]["kept"] == bytes(b for b, g in zip(d, gone) if not g)
+        assert got[i]["n_bytes"] == len(d)
+        assert got[i]["removed"] == [(m.start(), m.end()) for m in re.finditer(b"\x01+", bytes(gone))]
+    assert sum(len(r["removed"]) for r in got.values()) > 5
+    assert strings.drop_repeated_strings(no_documents).collect() == []
