@@ -17,6 +17,7 @@ from auditlens.config import DEFAULT, Settings
 from auditlens.plans import approximate as ap
 from auditlens.plans import audience as ad
 from auditlens.plans import audit as au
+from auditlens.plans import breakdowns as bd
 from auditlens.plans import content as ct
 from auditlens.plans import events as ev
 from auditlens.plans import groups as gr
@@ -221,6 +222,31 @@ def access_by_department(spark: SparkSession, location: str, settings: Settings
     return mt.access_by_department(_tables(spark, location), settings)
 
 
+def engagement_breakdown(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Engagement by week, month, quarter and whole range, for everyone, each department and each group."""
+    return bd.engagement_breakdown(_tables(spark, location), settings)
+
+
+def access_breakdown(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Accesses and users from day to whole range, in total and by event type, content domain and actor site."""
+    return bd.access_breakdown(_tables(spark, location), settings)
+
+
+def domain_content_usage(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Accesses, users and workbooks in use per content domain and sub-domain."""
+    return bd.domain_content_usage(_tables(spark, location), settings)
+
+
+def workbook_penetration(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Share of each department's audience reached by its content and by each workbook."""
+    return bd.workbook_penetration(_tables(spark, location), settings)
+
+
+def user_activity_by_period(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Accesses, sessions and active days per licensed person and week, month and quarter."""
+    return bd.user_activity_by_period(_tables(spark, location), settings)
+
+
 def idle_licences(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """People licensed on the as_of day without access in the last 90 days."""
     return mt.idle_licences(_tables(spark, location), settings)

@@ -53,7 +53,7 @@ def sorted_output(df: DataFrame, *columns: str) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
 
 
-PERIODS = ("day", "week", "month", "all")
+PERIODS = ("day", "week", "month", "quarter", "all")
 
 
 def period_start(day, period: str):
@@ -61,10 +61,8 @@ def period_start(day, period: str):
     col = F.col(day) if isinstance(day, str) else day
     if period == "day":
         return col.cast("date")
-    if period == "week":
-        return F.trunc(col.cast("date"), "week")
-    if period == "month":
-        return F.trunc(col.cast("date"), "month")
+    if period in ("week", "month", "quarter"):
+        return F.trunc(col.cast("date"), period)
     if period == "all":
         return F.lit(None).cast("date")
     raise ValueError(f"period must be one of {PERIODS}")
