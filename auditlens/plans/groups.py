@@ -56,7 +56,7 @@ def group_domain_map(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def group_change_log(tables: Tables, settings: Settings) -> DataFrame:
+def membership_events(tables: Tables, settings: Settings) -> DataFrame:
     """Add and remove events of the site, with the group name valid at the time."""
     types = [settings.group_add_type, settings.group_remove_type]
     ev = distinct_events(
@@ -67,30 +67,28 @@ def group_change_log(tables: Tables, settings: Settings) -> DataFrame:
     groups = tables.hist_groups.select(F.col("id").alias("hist_group_id"), "group_id", F.col("name").alias("group_name"))
     rows = ev.join(snaps, "hist_target_user_id").join(people, "system_user_id").join(groups, "hist_group_id")
     kind = F.when(F.col("historical_event_type_id") == settings.group_add_type, ADDED).otherwise(REMOVED)
-    rows = rows.select(
+    return rows.select(
         F.col("id").alias("event_id"),
         F.col("created_at").alias("change_time"),
         day_of("created_at").alias("change_date"),
         kind.alias("update_type"),
         "user_email", "system_user_id", "user_id", "group_name", "group_id",
     )
+
+
+def group_change_log(tables: Tables, settings: Settings) -> DataFrame:
+    """``membership_events`` numbered per e-mail and group name."""
     # One nullable text key standing for the (e-mail, group name) pair; JSON
     # keeps a null field distinct from any text.
-    keyed = rows.withColumn("_key", F.to_json(F.struct("user_email", "group_name")))
+    keyed = membership_events(tables, settings).withColumn("_key", F.to_json(F.struct("user_email", "group_name")))
     return running_row_number(
         keyed, "_key", "change_time", "event_id", settings.time_bucket_seconds, out_col="change_seq"
     ).drop("_key")
 
 
-def membership_changes(tables: Tables, settings: Settings) -> DataFrame:
-    """Change rows keyed by (e-mail, group name): events plus seeds at the start of the log."""
-    start = log_start(tables)
-    log = group_change_log(tables, settings).filter(F.col("user_email").isNotNull() & F.col("group_name").isNotNull())
-    cols = ["update_type", *IDENTITY, "change_time", "origin", "event_id"]
-    events = log.select("update_type", *IDENTITY, "change_time", F.lit(EVENT).alias("origin"), "event_id")
-    seed_cols = {"origin": F.lit(SEED), "event_id": F.lit(None).cast("long")}
-    opened = opening_state(log, KEY, "change_seq", "update_type", REMOVED, ADDED, start, seed_cols).select(*cols)
-    current = (
+def current_memberships(tables: Tables, settings: Settings) -> DataFrame:
+    """Members of the site's groups as they are now, with e-mail and group name."""
+    return (
         tables.group_users.filter(F.col("site_id") == settings.site_id)
         .select("user_id", "group_id")
         .join(tables.users.select(F.col("id").alias("user_id"), "system_user_id"), "user_id")
@@ -99,6 +97,17 @@ def membership_changes(tables: Tables, settings: Settings) -> DataFrame:
         .join(tables.site_groups.select(F.col("id").alias("group_id"), F.col("name").alias("group_name")), "group_id")
         .filter(F.col("user_email").isNotNull() & F.col("group_name").isNotNull())
     )
+
+
+def membership_changes(tables: Tables, settings: Settings) -> DataFrame:
+    """Change rows keyed by (e-mail, group name): events plus seeds at the start of the log."""
+    start = log_start(tables)
+    log = group_change_log(tables, settings).filter(F.col("user_email").isNotNull() & F.col("group_name").isNotNull())
+    cols = ["update_type", *IDENTITY, "change_time", "origin", "event_id"]
+    events = log.select("update_type", *IDENTITY, "change_time", F.lit(EVENT).alias("origin"), "event_id")
+    seed_cols = {"origin": F.lit(SEED), "event_id": F.lit(None).cast("long")}
+    opened = opening_state(log, KEY, "change_seq", "update_type", REMOVED, ADDED, start, seed_cols).select(*cols)
+    current = current_memberships(tables, settings)
     unchanged = seed_unchanged(current, log, KEY, "update_type", ADDED, start, seed_cols).select(*cols)
     return (
         events.unionByName(opened).unionByName(unchanged)
@@ -120,13 +129,15 @@ def user_groups_daily(tables: Tables, settings: Settings) -> DataFrame:
         [F.col("change_time").desc(), F.col("origin").desc(), F.col("event_id").desc_nulls_last()],
     )
     identities = changes.select(*IDENTITY).distinct()
-    spans = clamp_intervals(
-        validity_intervals(kept, KEY, "change_date", end).filter(F.col("update_type") == ADDED),
-        calendar_start(end, settings),
-        end,
-    ).select(*KEY, "update_type", "valid_from", "valid_to")
+    spans = validity_intervals(kept, KEY, "change_date", end).filter(F.col("update_type") == ADDED)
+    return membership_days(spans, identities, settings, end)
+
+
+def membership_days(spans: DataFrame, identities: DataFrame, settings: Settings, end: date) -> DataFrame:
+    """One row per day and identity of every membership span (key, valid_from, valid_to) in the calendar up to ``end``."""
+    spans = clamp_intervals(spans, calendar_start(end, settings), end).select(*KEY, "valid_from", "valid_to")
     rows = expand_days(spans.join(identities, KEY), "view_date", partition_keys=KEY)
-    return rows.select(*USER_GROUPS_DAILY_COLUMNS)
+    return rows.withColumn("update_type", F.lit(ADDED)).select(*USER_GROUPS_DAILY_COLUMNS)
 
 
 def user_groups_daily_as_written(tables: Tables, settings: Settings) -> DataFrame:

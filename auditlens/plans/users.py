@@ -10,6 +10,8 @@ log.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +61,8 @@ def user_directory(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def licence_change_log(tables: Tables, settings: Settings) -> DataFrame:
-    """Site-role change events of the site as licence states, numbered per e-mail."""
+def licence_events(tables: Tables, settings: Settings) -> DataFrame:
+    """Site-role change events of the site as licence states."""
     ev = distinct_events(tables, "created_at", "historical_event_type_id", "hist_target_user_id", "hist_target_site_id")
     ev = ev.filter(
         (F.col("historical_event_type_id") == settings.licence_event_type)
@@ -72,7 +74,7 @@ def licence_change_log(tables: Tables, settings: Settings) -> DataFrame:
     people = tables.system_users.select(F.col("id").alias("system_user_id"), F.col("email").alias("user_email"))
     rows = ev.join(snaps, "hist_target_user_id").join(people, "system_user_id")
     status = F.when(F.col("site_role_id").isin(list(settings.unlicensed_role_ids)), UNLICENSED).otherwise(LICENSED)
-    rows = rows.select(
+    return rows.select(
         F.col("id").alias("event_id"),
         F.col("created_at").alias("change_time"),
         day_of("created_at").alias("change_date"),
@@ -81,12 +83,17 @@ def licence_change_log(tables: Tables, settings: Settings) -> DataFrame:
         "system_user_id",
         "user_id",
     )
+
+
+def licence_change_log(tables: Tables, settings: Settings) -> DataFrame:
+    """``licence_events`` numbered per e-mail."""
     return running_row_number(
-        rows, "user_email", "change_time", "event_id", settings.time_bucket_seconds, out_col="change_seq"
+        licence_events(tables, settings), "user_email", "change_time", "event_id", settings.time_bucket_seconds,
+        out_col="change_seq"
     )
 
 
-def _licensed_accounts(tables: Tables, settings: Settings) -> DataFrame:
+def licensed_accounts(tables: Tables, settings: Settings) -> DataFrame:
     """Current site accounts with a licensed (non-null, not unlicensed) role, with e-mail."""
     people = tables.system_users.select(F.col("id").alias("system_user_id"), F.col("email").alias("user_email"))
     return (
@@ -107,7 +114,7 @@ def licence_changes(tables: Tables, settings: Settings) -> DataFrame:
     log = licence_change_log(tables, settings)
     seed_cols = {"origin": F.lit(SEED), "event_id": F.lit(None).cast("long")}
     events = log.withColumn("origin", F.lit(EVENT))
-    accounts = _licensed_accounts(tables, settings)
+    accounts = licensed_accounts(tables, settings)
     anchor = anchor_current(accounts, "licence_status", LICENSED, as_of,
                             {"origin": F.lit(ANCHOR), "event_id": F.lit(None).cast("long")})
     unchanged = seed_unchanged(accounts, log, ["system_user_id"], "licence_status", LICENSED, start, seed_cols)
@@ -133,12 +140,14 @@ def users_daily(tables: Tables, settings: Settings) -> DataFrame:
     )
     # Every identity that appears among an e-mail's change rows shares its timeline.
     identities = changes.select("user_email", "system_user_id", "user_id").distinct()
+    spans = validity_intervals(kept, key, "change_date", end).filter(F.col("licence_status") == LICENSED)
+    return licensed_days(spans, identities, settings, end)
+
+
+def licensed_days(spans: DataFrame, identities: DataFrame, settings: Settings, end: date) -> DataFrame:
+    """One row per day and identity of every licensed span (user_email, valid_from, valid_to) up to ``end``."""
     lowest = identities.groupBy("user_email").agg(F.min("user_id").alias("_lowest_user"))
-    spans = clamp_intervals(
-        validity_intervals(kept, key, "change_date", end).filter(F.col("licence_status") == LICENSED),
-        settings.licence_calendar_start,
-        end,
-    ).select("user_email", "licence_status", "valid_from", "valid_to")
+    spans = clamp_intervals(spans, settings.licence_calendar_start, end).select("user_email", "valid_from", "valid_to")
     rows = expand_days(
         spans.join(identities, "user_email").join(lowest, "user_email"),
         "view_date",
@@ -146,7 +155,8 @@ def users_daily(tables: Tables, settings: Settings) -> DataFrame:
     )
     flag = flag_day(F.col("view_date"), end, F.col("user_id"), F.col("_lowest_user"))
     return rows.select(
-        "view_date", "licence_status", "user_email", "system_user_id", "user_id", flag.alias("current_date_flag")
+        "view_date", F.lit(LICENSED).alias("licence_status"), "user_email", "system_user_id", "user_id",
+        flag.alias("current_date_flag")
     )
 
 
