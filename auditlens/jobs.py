@@ -25,6 +25,8 @@ from auditlens.plans import learning as ml
 from auditlens.plans import metrics as mt
 from auditlens.plans import model as md
 from auditlens.plans import publish as pb
+from auditlens.plans import releases as rl
+from auditlens.plans import sessions as ss
 from auditlens.plans import trends as tr
 from auditlens.plans import users as us
 from auditlens.plans.common import as_of_date, sorted_output
@@ -67,6 +69,21 @@ def session_length_distribution(spark: SparkSession, location: str, settings: Se
     return ev.session_length_distribution(_tables(spark, location), settings)
 
 
+def peak_concurrency(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The most sessions open at the same time on each day, and when."""
+    return ss.peak_concurrency(_tables(spark, location), settings)
+
+
+def session_funnel(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per session, the way from login to the first view and the first export."""
+    return ss.session_funnel(_tables(spark, location), settings)
+
+
+def release_impact(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Accesses and users of a workbook in the four weeks before and after each publication."""
+    return rl.release_impact(_tables(spark, location), settings)
+
+
 def user_directory(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """Current main-site accounts with e-mail, group count and account times."""
     return us.user_directory(_tables(spark, location), settings)
@@ -426,6 +443,13 @@ def department_extracts(
     return pb.department_extracts(_tables(spark, location), settings, out_dir or output_dir(spark))
 
 
+def usage_extract(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """Publish every access event with its folders, licence and departments; returns the table as written."""
+    return pb.usage_extract(_tables(spark, location), settings, out_dir or output_dir(spark))
+
+
 def workbook_co_usage(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """Workbook pairs sharing at least three people, with Jaccard similarity."""
     return ad.workbook_co_usage(_tables(spark, location), settings)

@@ -139,7 +139,7 @@ def access_rows(tables: Tables, settings: Settings) -> DataFrame:
     return access_kinds(rows.dropDuplicates(["event_id"]).withColumn("event_date", day_of("event_time")), settings)
 
 
-def _sessions_by_user(tables: Tables, settings: Settings) -> DataFrame:
+def sessions_by_user(tables: Tables, settings: Settings) -> DataFrame:
     """``sessionize_by_user`` with each event's workbook."""
     ev = (
         access_events(tables, settings)
@@ -172,12 +172,12 @@ def sessionize_by_user(tables: Tables, settings: Settings) -> DataFrame:
     Events without a system user are left out. Each person is one partition
     key, split by time bucket, so the busiest account is spread over many tasks.
     """
-    return _sessions_by_user(tables, settings).drop("workbook_id")
+    return sessions_by_user(tables, settings).drop("workbook_id")
 
 
 def session_summary(tables: Tables, settings: Settings) -> DataFrame:
     """One row per (system user, session) with its span, length and event counts."""
-    rows = _sessions_by_user(tables, settings)
+    rows = sessions_by_user(tables, settings)
     view_types = [t for t, k in settings.access_kinds.items() if k == "view"]
     out = rows.groupBy("system_user_id", "session_no").agg(
         F.min("event_time").alias("session_start"),

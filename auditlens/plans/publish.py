@@ -53,8 +53,11 @@ def _write(df: DataFrame, path: str, day: str | None) -> None:
         df.write.mode("overwrite").parquet(path)
 
 
-def nightly_refresh(tables: Tables, settings: Settings, out_dir: str, run_id: str | None = None) -> DataFrame:
-    """Recompute and publish every model dataset; returns dataset row counts.
+def publish(
+    tables: Tables, settings: Settings, datasets: dict[str, tuple[Callable[[Tables, Settings], DataFrame], str | None]],
+    out_dir: str, run_id: str | None = None,
+) -> DataFrame:
+    """Write ``datasets`` as one run; returns dataset row counts.
 
     Rows are counted from the written files, so the counts describe what was
     published.
@@ -65,7 +68,7 @@ def nightly_refresh(tables: Tables, settings: Settings, out_dir: str, run_id: st
     run = run_id or f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
     run_dir = f"{out_dir.rstrip('/')}/runs/{run}"
     counts = []
-    for name, (plan, day) in MODEL_DATASETS.items():
+    for name, (plan, day) in datasets.items():
         path = f"{run_dir}/{name}"
         _write(plan(tables, settings), path, day)
         counts.append((name, spark.read.parquet(path).count()))
@@ -78,11 +81,16 @@ def nightly_refresh(tables: Tables, settings: Settings, out_dir: str, run_id: st
     return manifest.select("dataset", "row_count")
 
 
+def nightly_refresh(tables: Tables, settings: Settings, out_dir: str, run_id: str | None = None) -> DataFrame:
+    """Recompute and publish every model dataset; returns dataset row counts."""
+    return publish(tables, settings, MODEL_DATASETS, out_dir, run_id)
+
+
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest complete refresh: one row per dataset with its path and as_of."""
+    """The newest complete run of every dataset, with its path and as_of."""
     manifests = spark.read.parquet(f"{out_dir.rstrip('/')}/manifests/*")
-    latest = manifests.agg(F.max_by("run", F.struct("as_of", "published_at")).alias("run"))
-    return manifests.join(latest, "run").select("dataset", "row_count", "as_of", "path", "run")
+    latest = manifests.groupBy("dataset").agg(F.max_by("run", F.struct("as_of", "published_at")).alias("run"))
+    return manifests.join(latest, ["dataset", "run"]).select("dataset", "row_count", "as_of", "path", "run")
 
 
 def read_published(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
@@ -114,3 +122,33 @@ def department_extracts(tables: Tables, settings: Settings, out_dir: str) -> Dat
     schema = rows.select(*EXTRACT_COLUMNS).schema
     back = tables.spark.read.schema(schema).option("basePath", path).parquet(path)
     return back.select(*EXTRACT_COLUMNS)
+
+
+def extract_rows(tables: Tables, settings: Settings) -> DataFrame:
+    """Every access event with its content folders and its person's licence and departments that day.
+
+    Licences and departments are reduced to one row per person and day before
+    they meet the events, so no event is repeated.
+    """
+    members = model.users_with_groups(tables, settings).filter(F.col("system_user_id").isNotNull())
+    people = members.groupBy("system_user_id", F.col("view_date").alias("event_date")).agg(
+        F.array_sort(F.collect_set("group_domain")).alias("departments"))
+    folders = content.content_map(tables, settings).select("project_id", "project_domain", "project_sub_domain")
+    rows = events.event_sessions(tables, settings).join(folders, "project_id", "left").join(
+        people, ["system_user_id", "event_date"], "left")
+    return rows.select(
+        "event_id", "event_time", "event_date", "event_type", "session_id", "system_user_id", "user_id", "user_email",
+        "actor_site_id", "project_id", "project_name", "project_domain", "project_sub_domain", "workbook_id",
+        "workbook_name", "view_id", "view_name", "datasource_hist_id", F.col("departments").isNotNull().alias("licensed_that_day"),
+        F.coalesce("departments", F.array().cast("array<string>")).alias("departments"))
+
+
+def usage_extract(tables: Tables, settings: Settings, out_dir: str) -> DataFrame:
+    """Publish ``extract_rows`` as a table by day for others to analyse; returns the table as written.
+
+    Readers see the previous table until the new one is complete.
+    """
+    publish(tables, settings, {"usage_extract": (extract_rows, "event_date")}, out_dir)
+    order = ["event_id", "event_time", "event_date"]
+    rows = read_published(tables.spark, out_dir, "usage_extract")
+    return rows.select(*order, *[c for c in rows.columns if c not in order])
