@@ -41,9 +41,11 @@ class RunHashes:
 
     def __init__(self, values: np.ndarray, base: int):
         size = 1 << max(12, int(len(values)).bit_length())
-        self._back = _powers(base, True, size)
+        # Tables for a text longer than a slice are not kept.
+        powers = _powers if size <= 2 * SLICE_BYTES else _powers.__wrapped__
+        self._back = powers(base, True, size)
         self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers(base, False, size)[: len(values)], out=self._sums[1:])
+        np.cumsum(values * powers(base, False, size)[: len(values)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One hash per run [start, end)."""

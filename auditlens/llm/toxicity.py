@@ -17,13 +17,17 @@ text in one pass without a shuffle.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlens.session import materialize
+
 FIT_ROWS = 40_000
 VOTERS = 400
 PREFIX_LENGTHS = (4, 5, 6)
@@ -75,14 +79,20 @@ class ToxicityModel:
 def propose_voters(labelled: DataFrame) -> list[str]:
     """Up to ``VOTERS`` terms from the lexicon and from (text, toxic) rows, the most telling first."""
 
-    @F.pandas_udf("array<string>")
-    def terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(_terms(t)) for t in texts])
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 100):  # a text has many terms
+                part = batch.slice(first, 100)
+                found = [sorted(_terms(t)) for t in part.column("text").to_pylist()]
+                rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("toxic").take(pa.array(rows)), pa.array([t for f in found for t in f], pa.string())],
+                    names=["toxic", "term"])
 
     toxic = F.col("toxic") == 1
     totals = labelled.agg(F.count_if(toxic), F.count_if(~toxic)).first()
     positive, negative = max(totals[0], 1), max(totals[1], 1)
-    counts = labelled.select("toxic", F.explode(terms("text")).alias("term")).groupBy("term").agg(
+    counts = labelled.select("toxic", "text").mapInArrow(terms, f"toxic {dict(labelled.dtypes)['toxic']}, term string").groupBy("term").agg(
         F.count_if(toxic).alias("p"), F.count_if(~toxic).alias("n"))
     p, n, rows = F.col("p"), F.col("n"), positive + negative
 
@@ -105,10 +115,12 @@ def label_model(votes: np.ndarray, label: np.ndarray, rounds: int = 50) -> np.nd
     """The probability that each row is toxic, given its 0/1 votes and its label, by expectation maximisation.
 
     Voters are independent given the class except where they echo each other:
-    voters that mostly vote together share one vote between them. A voter that
+    voters that mostly vote together within a class share one vote between them. A voter that
     abstains says nothing: most know the words of one language only.
     """
-    centred = votes - votes.mean(axis=0)
+    centred = votes.copy()
+    for kind in np.unique(label):
+        centred[label == kind] -= votes[label == kind].mean(axis=0)
     norm = np.sqrt((centred**2).sum(axis=0)) + 1e-9
     related = centred.T @ centred / norm / norm[:, None]
     np.fill_diagonal(related, 1)
@@ -144,13 +156,14 @@ def linear_classifier(votes: np.ndarray, target: np.ndarray, ridge: float = 1.0)
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
     """A model from the rows of ``docs`` that ``labels`` marks with a ``toxic`` of 0 or 1.
 
-    Rows without a label or an id are passed over; without any toxic row the
-    lexicon alone votes.
+    Rows without a label or an id are passed over; rows that repeat an id count
+    once for each label row of that id. Without any toxic row the lexicon alone
+    votes.
     """
     chosen = labels.filter(F.col("toxic").isin(0, 1)).select(F.col(id_column).alias("id"), "toxic").dropna()
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS)
-    labelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
-        F.broadcast(chosen), "id")  # at most FIT_ROWS ids
+    labelled = materialize(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(
+        F.broadcast(chosen), "id").select("toxic", "text"))  # at most FIT_ROWS ids
     terms = propose_voters(labelled)
 
     @F.pandas_udf("array<int>")
