@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.llm import jobs, line_windows, passages, simhash, toxicity
-from auditlens.llm.rows import ROW_ID, ROW_TEXT, attach, identified
 from auditlens.session import checkpoint_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -68,16 +67,25 @@ STAGES = [
 ]
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``sf_dir`` and return the packed pieces.
 
     What each stage keeps is written below the shared checkpoint folder, so a
-    lost executor costs at most the stage at work.
+    lost executor costs at most the stage at work, and removed once the next
+    stage has read it.
     """
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs, written = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for number, (_, stage) in enumerate(STAGES):
         kept = f"{folder}/stage{number}"
         stage(spark, docs, sf_dir).write.parquet(kept)
         docs = spark.read.parquet(kept)
+        if written:
+            _remove(spark, written)
+        written = kept
     return docs
