@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from auditlens.llm import (
     centroids, graph_search, line_windows, mixing, packing, passages, pieces, pivots, resampling, sharding, simhash,
     strings, toxicity)
-from auditlens.session import materialize
+from auditlens.llm.rows import stored
 
 SHARDS = 8
 
@@ -101,7 +101,7 @@ def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(materialize(packing.tokenized_pieces(docs, tokenizer)))
+    return packing.pack(stored(packing.tokenized_pieces(docs, tokenizer)))
 
 
 def target_like_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 MARK = "▁"  # stands for a space
 WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 # Distinct words in each half of the memory of a Python worker, and pairs of pieces whose fit it remembers.
-WORD_MEMORY, PAIR_MEMORY = 250_000, 500_000
+WORD_MEMORY, PAIR_MEMORY = 100_000, 300_000
 
 
 class PieceModel:

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from auditlens.session import materialize
 
 ROW_ID, ROW_TEXT = "__row_id", "__row_text"
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+TEXT_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -48,15 +52,18 @@ def unpacked(column: pa.Array) -> pa.Array:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, its shuffle files deleted at once.
+    """``df`` written to the shared checkpoint folder with settings that suit rows with whole texts.
 
-    Left alone, Spark deletes them when the driver's JVM happens to collect the
-    plan they belong to, which can take until the end of a job.
+    Left alone, Spark deletes shuffle files when the driver's JVM happens to
+    collect the plan they belong to, which can take until the end of a job, and
+    hands Python so many texts at a time that their copies fill an executor.
     """
     conf = df.sparkSession.conf
-    before = conf.get(CLEANUP)
-    conf.set(CLEANUP, "true")
+    before = {name: conf.get(name) for name in TEXT_SETTINGS}
+    for name, value in TEXT_SETTINGS.items():
+        conf.set(name, value)
     try:
-        return materialize(df.select("*"))  # the setting counts for plans made while it is on
+        return materialize(df.select("*"))  # the settings count for plans made while they are on
     finally:
-        conf.set(CLEANUP, before)
+        for name, value in before.items():
+            conf.set(name, value)
