@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 # Distinct word stems whose ids a Python worker remembers before it forgets those not in use.
-WORD_MEMORY = 300_000
+WORD_MEMORY = 100_000
 # Pieces of one length are numbered in this many independent groups.
 RANK_GROUPS = 64
 
@@ -172,6 +172,7 @@ def tokenized_pieces(
                     [part.column("id").take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
                      pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())],
                     names=["id", "piece", "start", "length", "ids_crc32"])
+            pa.default_memory_pool().release_unused()  # the worker stays, but other stages need the memory
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return texts.mapInArrow(cut, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint").withColumnRenamed(
