@@ -147,8 +147,11 @@ def content_usage(
     top = Window.partitionBy(label, level).orderBy(F.col("n").desc(), F.col("project_id").asc_nulls_last())
     main = by_project.withColumn("_r", F.row_number().over(top)).filter(F.col("_r") == 1)
     cmap = content_map(tables, settings).select(F.col("project_id").alias("_pid"), "project_domain")
-    main = main.join(cmap, main["project_id"] == cmap["_pid"], "left").select(label, level, "project_domain")
-    return totals.join(main, [label, level]).select(label, level, "project_domain", "accesses", "users")
+    main = main.join(cmap, main["project_id"] == cmap["_pid"], "left").select(
+        F.col(label).alias("_start"), F.col(level).alias("_item"), "project_domain")
+    # The whole range has no first day.
+    same = totals[label].eqNullSafe(main["_start"]) & (totals[level] == main["_item"])
+    return totals.join(main, same).select(label, level, "project_domain", "accesses", "users")
 
 
 def _access_domains(tables: Tables, settings: Settings) -> DataFrame:

@@ -25,26 +25,17 @@ def read_table_jdbc(
     ``historical_events`` is split by ``id`` into ``num_partitions`` range
     reads, bounded by the table's own min and max id.
     """
-    props = dict(properties or {})
-    reader = spark.read.format("jdbc").option("url", url).options(**props)
+    def reader(**options: str):
+        # A reader keeps its options, and a query can't stand beside a table name.
+        return spark.read.format("jdbc").option("url", url).options(**(properties or {})).options(**options)
+
+    split: dict[str, str] = {}
     if name == "historical_events":
-        bounds = (
-            reader.option("query", "SELECT MIN(id) AS lo, MAX(id) AS hi FROM historical_events").load().first()
-        )
-        lo, hi = bounds[0], bounds[1]
-        if lo is None:
-            df = reader.option("dbtable", name).load()
-        else:
-            df = (
-                reader.option("dbtable", name)
-                .option("partitionColumn", "id")
-                .option("lowerBound", str(lo))
-                .option("upperBound", str(int(hi) + 1))
-                .option("numPartitions", str(num_partitions))
-                .load()
-            )
-    else:
-        df = reader.option("dbtable", name).load()
+        low, high = reader(query="SELECT MIN(id) AS lo, MAX(id) AS hi FROM historical_events").load().first()
+        if low is not None:
+            split = {"partitionColumn": "id", "lowerBound": str(int(low)), "upperBound": str(int(high) + 1),
+                     "numPartitions": str(num_partitions)}
+    df = reader(dbtable=name, **split).load()
     declared = SCHEMAS[name]
     lower = {c.lower(): c for c in df.columns}
     missing = [f.name for f in declared.fields if f.name.lower() not in lower]

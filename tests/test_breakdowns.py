@@ -8,6 +8,8 @@ import pytest
 
 from auditlens import jobs
 from auditlens.config import DEFAULT
+from auditlens.plans.metrics import content_usage
+from auditlens.sources.tables import Tables
 from tests.tables import event, write_extract
 
 SETTINGS = DEFAULT.with_as_of(datetime(2024, 4, 2))
@@ -97,3 +99,9 @@ def test_activity_keeps_idle_people_and_unlicensed_days_out(spark, extract):
     ann, bob = got[Q1, 1], got[Q1, 2]
     assert (ann["accesses"], ann["sessions"], ann["active_days"], ann["licensed_days"]) == (2, 3, 1, 91)
     assert (bob["accesses"], bob["sessions"], bob["last_access"], bob["licensed_days"]) == (0, 0, None, 91)
+
+
+def test_content_usage_covers_the_whole_range(spark, extract):
+    got = content_usage(Tables(spark, extract), SETTINGS, period="all").collect()
+    assert sorted(map(tuple, got)) == [
+        (None, 71, "Sales", 2, 1), (None, 72, "Sales", 1, 1), (None, 73, "Finance", 1, 1)]
