@@ -244,15 +244,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, order_by: tuple[str, ...] = ("
         by_length[length].append((rank, first, offset))
     matches = spark.createDataFrame(list(by_length.items()), "length bigint, __matches array<struct<r:bigint,s:bigint,o:bigint>>")
 
-    @F.pandas_udf("sequence_id bigint, offset bigint")
-    def place(ranks, lists):
-        import pandas as pd
-
-        out = []
-        for rank, runs in zip(ranks, lists):
-            run = runs[bisect_left(runs, rank + 1, key=lambda m: m["r"]) - 1]
-            out.append((run["s"] + rank - run["r"], run["o"]))
-        return pd.DataFrame(out, columns=["sequence_id", "offset"], dtype="int64")
-
-    placed = ranked.join(F.broadcast(matches), "length").withColumn("__place", place("__rank", "__matches"))
-    return placed.select(*pieces.columns, "__place.sequence_id", "__place.offset")
+    # The matches of a length are in order of rank; a piece belongs to the last one that begins at or before its own.
+    run = F.element_at(F.filter("__matches", lambda m: m["r"] <= F.col("__rank")), -1)
+    placed = ranked.join(F.broadcast(matches), "length").withColumn("__run", run)
+    return placed.select(*pieces.columns, (F.col("__run.s") + F.col("__rank") - F.col("__run.r")).alias("sequence_id"),
+                         F.col("__run.o").alias("offset"))
