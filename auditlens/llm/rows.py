@@ -1,7 +1,8 @@
 """Telling rows apart while a job sends results back to them.
 
 A row is known by its id and a hash of its text. Rows equal in both are copies
-of one document and get the same result; a null id is an id like any other.
+of one document and get the same result. Rows without an id are known by their
+text alone, through a second, longer hash in place of the id.
 """
 
 from __future__ import annotations
@@ -23,8 +24,14 @@ TEXT_SETTINGS = {
 
 
 def identified(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``docs`` with the two key columns added."""
-    return docs.withColumns({ROW_ID: F.col(id_column), ROW_TEXT: F.hash(text_column)})
+    """``docs`` with the two key columns added; the first is never null and keeps the order of whole-number ids.
+
+    The number that stands in for a missing id is negative, so such rows come before those with an id.
+    """
+    kind = "bigint" if dict(docs.dtypes)[id_column] in ("tinyint", "smallint", "int", "bigint") else "string"
+    missing = F.xxhash64(text_column).bitwiseOR(F.lit(-2**63))
+    return docs.withColumns({
+        ROW_ID: F.coalesce(F.col(id_column).cast(kind), missing.cast(kind)), ROW_TEXT: F.hash(text_column)})
 
 
 def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:

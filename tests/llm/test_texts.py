@@ -68,6 +68,22 @@ def test_repeated_rows_and_clashing_columns(spark):
     assert sharding.assign_shards(docs, sharding.even_tree(4)).count() == 5
 
 
+def test_rows_without_an_id_whose_text_hashes_clash_stay_apart(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = spark.range(400_000).select(F.concat(F.lit("row "), "id").alias("text")).withColumn(
+        "text", F.when(F.crc32("text") % 2 == 0, F.concat("text", F.lit(" " + passage))).otherwise(F.col("text")))
+    clash = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).filter(
+        (F.size("texts") == 2) & (F.length(F.get("texts", F.lit(0))) != F.length(F.get("texts", F.lit(1)))))
+    pairs = [t for r in clash.filter(F.abs(F.length(F.get("texts", F.lit(0))) - F.length(F.get("texts", F.lit(1)))) > 50)
+             .limit(2).collect() for t in r["texts"]]
+    assert len(pairs) == 4
+    docs = spark.createDataFrame([(None, t) for t in pairs], "doc_id long, text string")
+    got = sorted((r["text"], r["n_removed"]) for r in passages.drop_repeated_passages(docs).collect())
+    assert got == sorted((" ".join(t.split()[:2]), 40 if passage in t else 0) for t in pairs)
+    cut = strings.drop_repeated_strings(docs, length=100).collect()
+    assert sorted(len(r["removed"]) for r in cut) == [0, 0, 1, 1]
+
+
 def test_shards_are_gapless_and_a_new_region_takes_rows_only_into_itself(spark):
     tree = sharding.even_tree(8)
     docs = spark.range(20_000).withColumnRenamed("id", "doc_id")
