@@ -27,6 +27,7 @@ from auditlens.plans import model as md
 from auditlens.plans import publish as pb
 from auditlens.plans import releases as rl
 from auditlens.plans import sessions as ss
+from auditlens.plans import supply as sp
 from auditlens.plans import trends as tr
 from auditlens.plans import users as us
 from auditlens.plans.common import as_of_date, sorted_output
@@ -84,6 +85,34 @@ def release_impact(spark: SparkSession, location: str, settings: Settings = DEFA
     return rl.release_impact(_tables(spark, location), settings)
 
 
+def view_transitions(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Which view people open next within a session, and where sessions end."""
+    return ss.view_transitions(_tables(spark, location), settings)
+
+
+def creator_impact(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Per content creator, how much other people use their workbooks."""
+    return sp.creator_impact(_tables(spark, location), settings)
+
+
+def orphaned_workbooks(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Workbooks in use whose creator lost their licence, with the co-author who could take over."""
+    return sp.orphaned_workbooks(_tables(spark, location), settings)
+
+
+def events_with_sources(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Each access event with its actor's site name and its data source."""
+    return md.events_with_sources(_tables(spark, location), settings)
+
+
+def content_catalogue(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the catalogue of workbooks and data sources; returns the table as written."""
+    tables = _tables(spark, location)
+    return pb.publish_table(tables, settings, "content_catalogue", sp.content_catalogue, None, out_dir or output_dir(spark))
+
+
 def user_directory(spark: SparkSession, location: str, settings: Settings = DEFAULT) -> DataFrame:
     """Current main-site accounts with e-mail, group count and account times."""
     return us.user_directory(_tables(spark, location), settings)

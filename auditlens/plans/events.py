@@ -140,11 +140,11 @@ def access_rows(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def sessions_by_user(tables: Tables, settings: Settings) -> DataFrame:
-    """``sessionize_by_user`` with each event's workbook."""
+    """``sessionize_by_user`` with each event's workbook and view."""
     ev = (
         access_events(tables, settings)
         .filter(F.col("system_user_id").isNotNull())
-        .select("event_id", "system_user_id", "event_time", "event_type", "event_type_id", "workbook_id")
+        .select("event_id", "system_user_id", "event_time", "event_type", "event_type_id", "workbook_id", "view_id")
         .dropDuplicates(["event_id"])
     )
     ev = neighbour_times(
@@ -162,7 +162,7 @@ def sessions_by_user(tables: Tables, settings: Settings) -> DataFrame:
     )
     return ev.select(
         "event_id", "system_user_id", "event_time", "event_type", "prev_event_time", "session_no",
-        "session_start", "event_type_id", "workbook_id",
+        "session_start", "event_type_id", "workbook_id", "view_id",
     )
 
 
@@ -172,7 +172,7 @@ def sessionize_by_user(tables: Tables, settings: Settings) -> DataFrame:
     Events without a system user are left out. Each person is one partition
     key, split by time bucket, so the busiest account is spread over many tasks.
     """
-    return sessions_by_user(tables, settings).drop("workbook_id")
+    return sessions_by_user(tables, settings).drop("workbook_id", "view_id")
 
 
 def session_summary(tables: Tables, settings: Settings) -> DataFrame:

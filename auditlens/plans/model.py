@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.config import Settings
+from auditlens.functions.time import day_of
 from auditlens.plans.content import content_map
-from auditlens.plans.events import event_sessions
+from auditlens.plans.events import access_events, event_sessions
 from auditlens.plans.groups import group_domain_map, user_groups_daily
 from auditlens.plans.common import shared
 from auditlens.plans.users import user_directory, users_daily
@@ -51,6 +52,22 @@ def events_with_content(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
+def events_with_sources(tables: Tables, settings: Settings) -> DataFrame:
+    """Every access event with the name of its actor's site and the data source it touched.
+
+    Names are those of the snapshot an event refers to. Sessions are not
+    needed, so they are not computed.
+    """
+    rows = access_events(tables, settings).select(
+        "event_id", "system_user_id", "event_type", "event_time", "actor_site_id", "datasource_hist_id").distinct()
+    sites = tables.hist_sites.select(F.col("id").alias("actor_site_id"), F.col("name").alias("site_name"))
+    sources = tables.hist_datasources.select(
+        F.col("id").alias("datasource_hist_id"), "datasource_id", F.col("name").alias("datasource_name"))
+    return rows.join(sites, "actor_site_id", "left").join(sources, "datasource_hist_id", "left").select(
+        "event_id", "system_user_id", "event_type", "event_time", day_of("event_time").alias("event_date"), "site_name",
+        "datasource_id", "datasource_name")
+
+
 def licensed_person_days(tables: Tables, settings: Settings) -> DataFrame:
     """Distinct (system_user_id, view_date) holding a licence."""
     return shared(tables, settings, users_daily).select("system_user_id", "view_date").distinct()

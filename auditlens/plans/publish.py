@@ -100,6 +100,16 @@ def read_published(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame
     return spark.read.parquet(row["path"])
 
 
+def publish_table(
+    tables: Tables, settings: Settings, name: str, plan: Callable[[Tables, Settings], DataFrame], day: str | None,
+    out_dir: str,
+) -> DataFrame:
+    """Publish the rows of ``plan`` as table ``name``, in files by ``day`` if given; returns the table as written."""
+    rows = plan(tables, settings.with_as_of(resolve_as_of(tables, settings)))
+    publish(tables, settings, {name: (lambda *_: rows, day)}, out_dir)
+    return read_published(tables.spark, out_dir, name).select(*rows.columns)
+
+
 EXTRACT_COLUMNS = [
     "event_id", "project_domain", "system_user_id", "event_type", "event_time", "event_date", "project_id",
     "workbook_id", "view_id",

@@ -1,4 +1,4 @@
-"""What sessions show: how many are open at once and how people get from login to content."""
+"""What sessions show: how many are open at once and how people get to content and from view to view."""
 
 from __future__ import annotations
 
@@ -71,3 +71,27 @@ def session_funnel(tables: Tables, settings: Settings) -> DataFrame:
         F.col("export.workbook_id").alias("export_workbook_id"),
         F.when(F.col("export").isNotNull(), F.coalesce("before", F.lit(0))).cast("long").alias("views_before_export"),
         seconds_to("view.event_time").alias("seconds_to_view"), seconds_to("export.event_time").alias("seconds_to_export"))
+
+
+def view_transitions(tables: Tables, settings: Settings, view_type: int = 2) -> DataFrame:
+    """Which view people open after another within a session; a null target is the session's last view.
+
+    Opening the same view again is a reload and no step. A session is read in
+    short spans of time side by side, each followed by the first view of the
+    next span, so a session without end is no single task.
+    """
+    session, order = ["system_user_id", "session_no"], ["event_time", "event_id"]
+    opened = shared(tables, settings, sessions_by_user).filter(
+        (F.col("event_type_id") == view_type) & F.col("view_id").isNotNull()
+    ).select(*session, *order, "view_id", time_bucket("event_time", settings.time_bucket_seconds).alias("span"))
+    after = opened.groupBy(*session, "span").agg(F.min_by("view_id", F.struct(*order)).alias("first")).select(
+        *session, "span", F.lead("first").over(Window.partitionBy(*session).orderBy("span")).alias("after"))
+    within = F.lead("view_id").over(Window.partitionBy(*session, "span").orderBy(*order))
+    steps = opened.withColumn("within", within).join(after, [*session, "span"]).select(
+        *session, F.col("view_id").alias("from_view_id"),
+        F.coalesce("within", "after").alias("to_view_id")).filter(~F.col("from_view_id").eqNullSafe(F.col("to_view_id")))
+    counts = steps.groupBy("from_view_id", "to_view_id").agg(
+        F.count(F.lit(1)).alias("transitions"), F.count_distinct(*session).alias("sessions"),
+        F.count_distinct("system_user_id").alias("users"))
+    return counts.withColumn(
+        "share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_view_id")))

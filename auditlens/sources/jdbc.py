@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.sources.schemas import SCHEMAS
+from auditlens.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
 def read_table_jdbc(
@@ -48,4 +48,4 @@ def load_sources_jdbc(
     spark: SparkSession, url: str, properties: dict[str, str] | None = None, num_partitions: int = 64
 ) -> dict[str, DataFrame]:
     """All repository tables read over one JDBC URL."""
-    return {name: read_table_jdbc(spark, url, name, properties, num_partitions) for name in SCHEMAS}
+    return {name: read_table_jdbc(spark, url, name, properties, num_partitions) for name in TABLE_NAMES}

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve repository tables the model reads.
+"""Declared schemas of the twelve repository tables the model reads, and of two tables of names.
 
 Timestamps are wall-clock times without zone, as the metadata database stores
 them; ids are 64-bit, type and role codes 32-bit.
@@ -49,10 +49,14 @@ SCHEMAS: dict[str, StructType] = {
     "hist_projects": _schema(("id", L), ("project_id", L), ("name", S)),
     "hist_workbooks": _schema(("id", L), ("workbook_id", L), ("name", S)),
     "hist_views": _schema(("id", L), ("view_id", L), ("name", S)),
+    "hist_datasources": _schema(("id", L), ("datasource_id", L), ("name", S)),
+    "hist_sites": _schema(("id", L), ("name", S)),
 }
 
-TABLE_NAMES: list[str] = list(SCHEMAS)
+# Names of data sources and sites; an extract without them serves every job that does not ask for these names.
+NAME_TABLES = frozenset({"hist_datasources", "hist_sites"})
+TABLE_NAMES: list[str] = [name for name in SCHEMAS if name not in NAME_TABLES]
 
-# Tables whose size does not grow with the log (event types, groups and their
-# snapshots): they hold tens of rows and are safe to broadcast.
-FIXED_SIZE_TABLES = frozenset({"historical_event_types", "site_groups", "hist_groups"})
+# Tables whose size does not grow with the log (event types, sites, groups and
+# their snapshots): they hold tens of rows and are safe to broadcast.
+FIXED_SIZE_TABLES = frozenset({"historical_event_types", "site_groups", "hist_groups", "hist_sites"})

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import duckdb
 
-from auditlens.sources.schemas import TABLE_NAMES
+from auditlens.sources.schemas import SCHEMAS
 
 
 def duckdb_over(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLE_NAMES:
+    for t in SCHEMAS:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{location}/{t}.parquet')")
     return con
 
