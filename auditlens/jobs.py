@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditlens.config import DEFAULT, Settings
 from auditlens.plans import approximate as ap
@@ -465,6 +466,50 @@ def nightly_refresh(
     return pb.nightly_refresh(_tables(spark, location), settings, out_dir or output_dir(spark))
 
 
+def publish_event_sessions(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the sessionized fact table, in files by day; returns the table as written."""
+    return pb.publish_dataset(_tables(spark, location), settings, "event_sessions", out_dir or output_dir(spark))
+
+
+def publish_users_daily(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the daily licence history, in files by day; returns the table as written."""
+    return pb.publish_dataset(_tables(spark, location), settings, "users_daily", out_dir or output_dir(spark))
+
+
+def publish_user_groups_daily(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the daily group memberships, in files by day; returns the table as written."""
+    return pb.publish_dataset(_tables(spark, location), settings, "user_groups_daily", out_dir or output_dir(spark))
+
+
+def publish_content_map(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the folder map; returns the table as written."""
+    return pb.publish_dataset(_tables(spark, location), settings, "content_map", out_dir or output_dir(spark))
+
+
+def publish_distinct_log(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the audit log without repeated deliveries; returns the table as written."""
+    return pb.publish_table(
+        _tables(spark, location), settings, "distinct_log", au.dedupe_events, None, out_dir or output_dir(spark))
+
+
+def publish_checked_log(
+    spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the log split into clean and quarantined events; returns each quarantined event's broken rules."""
+    bad = pb.publish_checked_log(_tables(spark, location), settings, out_dir or output_dir(spark))
+    return bad.select(F.col("id").alias("event_id"), "reason")
+
+
 def department_extracts(
     spark: SparkSession, location: str, settings: Settings = DEFAULT, out_dir: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.config import Settings
-from auditlens.plans import content, events, groups, model, users
+from auditlens.plans import audit, content, events, groups, model, users
 from auditlens.plans.common import resolve_as_of
 from auditlens.sources.tables import Tables
 
@@ -110,6 +110,23 @@ def publish_table(
     return read_published(tables.spark, out_dir, name).select(*rows.columns)
 
 
+def publish_dataset(tables: Tables, settings: Settings, name: str, out_dir: str) -> DataFrame:
+    """Publish one dataset of the model; returns the table as written."""
+    plan, day = MODEL_DATASETS[name]
+    return publish_table(tables, settings, name, plan, day, out_dir)
+
+
+def publish_checked_log(tables: Tables, settings: Settings, out_dir: str) -> DataFrame:
+    """Publish the log as ``clean_events`` and ``quarantined_events``; returns the quarantined rows as written.
+
+    Together the two tables hold every event id; a quarantined event has one
+    row, with all its columns, for each rule it breaks.
+    """
+    clean, bad = audit.split_clean_and_quarantined(tables, settings)
+    publish(tables, settings, {"clean_events": (lambda *_: clean, None), "quarantined_events": (lambda *_: bad, None)}, out_dir)
+    return read_published(tables.spark, out_dir, "quarantined_events")
+
+
 EXTRACT_COLUMNS = [
     "event_id", "project_domain", "system_user_id", "event_type", "event_time", "event_date", "project_id",
     "workbook_id", "view_id",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from auditlens import jobs
 from auditlens.plans.publish import published, read_published
 from auditlens.sources.tables import Tables
@@ -21,6 +23,29 @@ def test_refresh_twice_publishes_identical_tables(spark, data_dir, scratch):
     assert dict((r.dataset, r.row_count) for r in first)["users_daily"] == jobs.users_daily(spark, location).count()
 
 
+@pytest.mark.parametrize("name, job", [
+    ("event_sessions", jobs.publish_event_sessions), ("users_daily", jobs.publish_users_daily),
+    ("user_groups_daily", jobs.publish_user_groups_daily), ("content_map", jobs.publish_content_map),
+    ("dedupe_events", jobs.publish_distinct_log), ("quarantine_bad_events", jobs.publish_checked_log),
+])
+def test_published_tables_hold_the_rows_of_their_plan_after_every_run(spark, data_dir, scratch, name, job):
+    location = f"{data_dir}/odd"
+    plan = getattr(jobs, name)(spark, location)
+    want = sorted(map(repr, plan.collect()))
+    for _ in range(2):
+        written = job(spark, location, out_dir=scratch)
+        assert written.dtypes == plan.dtypes
+        assert sorted(map(repr, written.collect())) == want
+
+
+def test_clean_and_quarantined_events_cover_the_log(spark, data_dir, scratch):
+    jobs.publish_checked_log(spark, f"{data_dir}/odd", out_dir=scratch)
+    clean, bad = ([r.id for r in read_published(spark, scratch, name).select("id").distinct().collect()]
+                  for name in ("clean_events", "quarantined_events"))
+    log = {r.id for r in Tables(spark, f"{data_dir}/odd").historical_events.select("id").collect()}
+    assert len(clean) + len(bad) == len(log) and {*clean, *bad} == log and bad
+
+
 def test_extracts_keep_unusual_domain_names(spark, scratch):
     t0 = datetime(2024, 1, 1)
     # Made-up folders whose names are hard to use as paths.
@@ -39,8 +64,6 @@ def test_extracts_keep_unusual_domain_names(spark, scratch):
 
 
 def test_declared_schema_rejects_missing_columns(spark, scratch):
-    import pytest
-
     from auditlens.sources.tables import SchemaMismatch
 
     spark.createDataFrame([(1, "x")], "id long, name string").write.parquet(f"{scratch}/hist_views.parquet")
