@@ -46,6 +46,20 @@ def test_clean_and_quarantined_events_cover_the_log(spark, data_dir, scratch):
     assert len(clean) + len(bad) == len(log) and {*clean, *bad} == log and bad
 
 
+def test_registered_views_return_their_datasets(spark, data_dir):
+    location = f"{data_dir}/sf0.001"
+    names = [r.view_name for r in jobs.register_views(spark, location).collect()]
+    assert {"event_sessions", "users_daily", "content_map"} <= set(names)
+    assert sorted(map(repr, spark.table("content_map").collect())) == sorted(map(repr, jobs.content_map(spark, location).collect()))
+    for name in names:
+        spark.catalog.dropTempView(name)
+
+
+def test_ordered_sessions_list_people_in_order_with_unknown_ones_last(spark, data_dir):
+    rows = jobs.event_sessions(spark, f"{data_dir}/odd", ordered=True).select("system_user_id", "event_time").collect()
+    assert rows == sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1])) and rows[-1][0] is None
+
+
 def test_extracts_keep_unusual_domain_names(spark, scratch):
     t0 = datetime(2024, 1, 1)
     # Made-up folders whose names are hard to use as paths.
