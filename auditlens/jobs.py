@@ -2,8 +2,9 @@
 
 ``location`` is the folder holding one Parquet file per repository table
 (``historical_events.parquet`` and so on). Every job reads what it needs with
-declared schemas and returns a lazy DataFrame; nothing runs until the caller
-writes or collects it. Jobs use the default ``Settings`` (main site 5, as_of at
+declared schemas and returns a DataFrame. Most work runs when the caller writes
+or collects it; jobs whose steps share rows store those rows first, and jobs
+that publish tables write them before they return. Jobs use the default ``Settings`` (main site 5, as_of at
 the midnight after the last logged event) unless given others.
 """
 
