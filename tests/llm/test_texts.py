@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from auditlens.llm import line_windows, packing, passages, pieces, sharding, simhash, strings, toxicity
+from auditlens.llm.hashing import text_slices
 
 
 def by_id(df, key="doc_id"):
@@ -237,3 +238,13 @@ def test_strings_in_more_than_one_place_go_wherever_they_stand(spark, odd_docume
         assert got[i]["removed"] == [(m.start(), m.end()) for m in re.finditer(b"\x01+", bytes(gone))]
     assert sum(len(r["removed"]) for r in got.values()) > 5
     assert strings.drop_repeated_strings(no_documents).collect() == []
+
+
+def test_strings_of_copied_documents_are_not_compared_one_by_one(odd_texts):
+    text = odd_texts[14]
+    docs = [text, text, text.replace(" ", " new ", 1), text[:6000] + "old" + text[6000:]]
+    part = next(text_slices(pa.array(docs)))
+    starts, counts, names = strings._stretches(part, 200)
+    assert counts.sum() == sum(len(d) - 199 for d in docs)
+    assert len(starts) < counts.sum() / 30
+    assert len(set(names[1].tolist())) < len(starts) / 3
