@@ -11,6 +11,7 @@ Daily access counts: a batch recomputes the days its events fall on.
 
 Quarantine: a batch's rows whose id was not landed before are validated and
 split into clean and quarantined rows; repeated deliveries are passed on once.
+Only landed rows within the batch's range of ids are looked through for that.
 """
 
 from __future__ import annotations
@@ -58,8 +59,8 @@ def merge_sessions(
     touched = [r[BUCKET] for r in _with_bucket(batch, tables, buckets).select(BUCKET).distinct().collect()]
     if not touched:
         return
-    log = _with_bucket(landed(spark, log_store), tables, buckets).filter(F.col(BUCKET).isin(touched))
-    rows = event_sessions(tables.with_table("historical_events", log.drop(BUCKET)), settings)
+    log = _with_bucket(landed(spark, log_store), tables, buckets).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    rows = event_sessions(tables.with_table("historical_events", log), settings)
     rows = rows.withColumn(BUCKET, _email_bucket(F.col("user_email"), buckets))
     (
         rows.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -80,7 +81,7 @@ def merge_access_counts(
     days = [r["d"] for r in batch.select(F.col("created_at").cast("date").alias("d")).distinct().collect()]
     if not days:
         return
-    log = landed(spark, log_store).filter(F.col("created_at").cast("date").isin(days))
+    log = landed(spark, log_store).dropDuplicates(["id"]).filter(F.col("created_at").cast("date").isin(days))
     counts = daily_access_counts(tables.with_table("historical_events", log), settings)
     (
         counts.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -100,7 +101,8 @@ def merge_quarantine(
     """Validate the batch's new ids; write clean rows and quarantined rows for this batch."""
     spark = tables.spark
     land_batch(batch, log_store, batch_id)
-    seen = landed(spark, log_store, before_batch=batch_id).select("id")
+    ids = batch.agg(F.min("id").alias("low"), F.max("id").alias("high")).first()
+    seen = landed(spark, log_store, before_batch=batch_id).filter(F.col("id").between(ids["low"], ids["high"])).select("id")
     fresh = batch.select(*EVENT_COLUMNS).dropDuplicates(["id"]).join(seen, "id", "left_anti")
     flagged = flag_bad_events(fresh, tables).persist()
     flagged.filter(F.size("reasons") == 0).select(*EVENT_COLUMNS).write.mode("overwrite").parquet(

@@ -33,29 +33,32 @@ def _start(stream: DataFrame, checkpoint: str, handler, available_now: bool) ->
 
 
 def stream_event_sessions(
-    tables: Tables, settings: Settings, log_folder: str, state_dir: str, available_now: bool = True
+    tables: Tables, settings: Settings, log_folder: str, state_dir: str, available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep ``{state_dir}/event_sessions`` equal to the sessionized table of all landed rows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         inc.merge_sessions(tables, settings, batch, batch_id, f"{state_dir}/log", f"{state_dir}/event_sessions")
 
-    stream = read_log_stream(tables.spark, log_folder)
+    stream = read_log_stream(tables.spark, log_folder, files_per_batch)
     return _start(stream, f"{state_dir}/_checkpoint", handle, available_now)
 
 
 def stream_access_count(
-    tables: Tables, settings: Settings, log_folder: str, state_dir: str, available_now: bool = True
+    tables: Tables, settings: Settings, log_folder: str, state_dir: str, available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep ``{state_dir}/access_count`` equal to the daily access KPI of all landed rows."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         inc.merge_access_counts(tables, settings, batch, batch_id, f"{state_dir}/log", f"{state_dir}/access_count")
 
-    stream = read_log_stream(tables.spark, log_folder)
+    stream = read_log_stream(tables.spark, log_folder, files_per_batch)
     return _start(stream, f"{state_dir}/_checkpoint", handle, available_now)
 
 
 def stream_quarantine(
-    tables: Tables, log_folder: str, state_dir: str, available_now: bool = True
+    tables: Tables, log_folder: str, state_dir: str, available_now: bool = True,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Validate arriving rows into ``{state_dir}/clean`` and ``{state_dir}/quarantine``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -63,5 +66,5 @@ def stream_quarantine(
             tables, batch, batch_id, f"{state_dir}/log", f"{state_dir}/clean", f"{state_dir}/quarantine"
         )
 
-    stream = read_log_stream(tables.spark, log_folder)
+    stream = read_log_stream(tables.spark, log_folder, files_per_batch)
     return _start(stream, f"{state_dir}/_checkpoint", handle, available_now)

@@ -8,6 +8,7 @@ from auditlens import jobs
 from auditlens.config import DEFAULT
 from auditlens.sources.tables import Tables
 from auditlens.streaming import incremental as inc
+from auditlens.streaming import streams
 
 
 def test_sessions_merge_in_batches_and_replay(spark, data_dir, scratch):
@@ -39,3 +40,13 @@ def test_quarantine_passes_each_id_once(spark, data_dir, scratch):
     total = log.select("id").distinct().count()
     assert clean_ids.count() + bad_ids.count() == total
     assert clean_ids.join(bad_ids, "id").count() == 0
+
+
+def test_several_files_make_one_batch_of_the_stream(spark, data_dir, scratch):
+    location = f"{data_dir}/odd"
+    tables = Tables(spark, location)
+    tables.historical_events.repartition(4).write.parquet(f"{scratch}/incoming")
+    streams.stream_quarantine(tables, f"{scratch}/incoming", scratch, files_per_batch=4).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/log").select("batch_id").distinct().count() == 1
+    bad = sorted(inc.read_quarantine(spark, f"{scratch}/quarantine").collect())
+    assert bad == sorted(jobs.quarantine_bad_events(spark, location).collect())
