@@ -16,6 +16,8 @@ Only landed rows within the batch's range of ids are looked through for that.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +83,10 @@ def merge_access_counts(
     days = [r["d"] for r in batch.select(F.col("created_at").cast("date").alias("d")).distinct().collect()]
     if not days:
         return
-    log = landed(spark, log_store).dropDuplicates(["id"]).filter(F.col("created_at").cast("date").isin(days))
+    # The range reaches the files, which hold about one stretch of time each.
+    log = landed(spark, log_store).filter(
+        F.col("created_at").cast("date").isin(days) & (F.col("created_at") >= F.lit(min(days)).cast("timestamp_ntz"))
+        & (F.col("created_at") < F.lit(max(days) + timedelta(days=1)).cast("timestamp_ntz")))
     counts = daily_access_counts(tables.with_table("historical_events", log), settings)
     (
         counts.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

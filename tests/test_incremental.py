@@ -50,3 +50,14 @@ def test_several_files_make_one_batch_of_the_stream(spark, data_dir, scratch):
     assert spark.read.parquet(f"{scratch}/log").select("batch_id").distinct().count() == 1
     bad = sorted(inc.read_quarantine(spark, f"{scratch}/quarantine").collect())
     assert bad == sorted(jobs.quarantine_bad_events(spark, location).collect())
+
+
+def test_late_rows_and_repeats_count_once_in_their_own_day(spark, data_dir, scratch):
+    location = f"{data_dir}/odd"
+    tables = Tables(spark, location)
+    log = tables.historical_events
+    for i, batch in enumerate([log.filter(F.col("id") % 2 == 0), log]):
+        inc.merge_access_counts(tables, DEFAULT, batch, i, f"{scratch}/log", f"{scratch}/counts")
+    want = sorted(jobs.access_count(spark, location).select("event_date", "accesses", "views", "exports",
+                                                            "subscriptions", "users").collect())
+    assert sorted(inc.read_access_counts(spark, f"{scratch}/counts").collect()) == want
