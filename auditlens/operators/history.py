@@ -12,6 +12,7 @@ change, and the expansion itself needs no shuffle.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,6 +79,42 @@ def runs_of_days(df: DataFrame, keys: list[str], day: str) -> DataFrame:
     return out.drop("_island").withColumn("days", (F.datediff("valid_to", "valid_from") + 1).cast("int"))
 
 
+def merge_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """The unbroken runs (keys, valid_from, valid_to) of days that spans cover, which may touch or overlap."""
+    w = Window.partitionBy(*keys).orderBy("valid_from", "valid_to")
+    reached = F.max("valid_to").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("valid_from") > F.date_add(reached, 1), F.lit(False))
+    marked = spans.select(*keys, "valid_from", "valid_to").withColumn("_apart", apart.cast("int"))
+    runs = marked.withColumn("_run", F.sum("_apart").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return runs.groupBy(*keys, "_run").agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to")).drop(
+        "_run")
+
+
+def count_by_day(spans: DataFrame, by: list[str], counts: dict[str, str], day: str) -> DataFrame:
+    """Per ``by`` and day, how many values of each column the spans covering that day hold.
+
+    ``counts`` maps output names to columns; the first column is never null.
+    Only the starts and ends of spans are summed, at most one row per ``by``
+    and day, so no span is expanded into days. Days without a span are left out.
+    """
+    steps = []
+    for name, column in counts.items():
+        held = spans.filter(F.col(column).isNotNull()).select(*by, F.col(column).alias("_value"), "valid_from", "valid_to")
+        runs = merge_spans(held.distinct(), [*by, "_value"])
+        ends = [("valid_from", 1), (F.date_add("valid_to", 1), -1)]
+        steps.append(runs.select(*by, F.inline(F.array(*[
+            F.struct((F.col(at) if isinstance(at, str) else at).alias("_from"),
+                     *[F.lit(step if other == name else 0).alias(other) for other in counts])
+            for at, step in ends]))))
+    changes = reduce(DataFrame.unionByName, steps).groupBy(*by, "_from").agg(*[F.sum(n).alias(n) for n in counts])
+    w = Window.partitionBy(*by).orderBy("_from")
+    level = changes.select(
+        *by, "_from", F.date_sub(F.lead("_from").over(w), 1).alias("_to"),
+        *[F.sum(n).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(n) for n in counts])
+    return level.filter(F.col(next(iter(counts))) > 0).select(
+        F.explode(F.sequence("_from", "_to")).alias(day), *by, *counts)
+
+
 def opening_state(
     changes: DataFrame, keys: list[str], seq_col: str, state_col: str, off_value: str, on_value: str,
     at, extra: dict[str, Column] | None = None,

@@ -23,6 +23,7 @@ from auditlens.operators.history import (
     expand_days,
     flag_day,
     keep_one_per_day,
+    merge_spans,
     opening_state,
     runs_of_days,
     seed_unchanged,
@@ -129,9 +130,8 @@ def licence_changes(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def users_daily(tables: Tables, settings: Settings) -> DataFrame:
-    """One row per licensed identity (e-mail, system user, account) and day."""
-    end = as_of_date(tables, settings)
+def licensed_spans(tables: Tables, settings: Settings, end: date) -> tuple[DataFrame, DataFrame]:
+    """(licensed spans of every e-mail, all identities of every e-mail)."""
     key = ["user_email"]
     changes = licence_changes(tables, settings)
     kept = keep_one_per_day(
@@ -140,8 +140,13 @@ def users_daily(tables: Tables, settings: Settings) -> DataFrame:
     )
     # Every identity that appears among an e-mail's change rows shares its timeline.
     identities = changes.select("user_email", "system_user_id", "user_id").distinct()
-    spans = validity_intervals(kept, key, "change_date", end).filter(F.col("licence_status") == LICENSED)
-    return licensed_days(spans, identities, settings, end)
+    return validity_intervals(kept, key, "change_date", end).filter(F.col("licence_status") == LICENSED), identities
+
+
+def users_daily(tables: Tables, settings: Settings) -> DataFrame:
+    """One row per licensed identity (e-mail, system user, account) and day."""
+    end = as_of_date(tables, settings)
+    return licensed_days(*licensed_spans(tables, settings, end), settings, end)
 
 
 def licensed_days(spans: DataFrame, identities: DataFrame, settings: Settings, end: date) -> DataFrame:
@@ -162,8 +167,12 @@ def licensed_days(spans: DataFrame, identities: DataFrame, settings: Settings, e
 
 def licence_intervals(tables: Tables, settings: Settings) -> DataFrame:
     """Unbroken runs of licensed days per identity."""
-    keys = ["user_email", "system_user_id", "user_id"]
-    return runs_of_days(users_daily(tables, settings), keys, "view_date")
+    end = as_of_date(tables, settings)
+    spans, identities = licensed_spans(tables, settings, end)
+    runs = merge_spans(clamp_intervals(spans, settings.licence_calendar_start, end), ["user_email"])
+    return runs.join(identities, "user_email").select(
+        "user_email", "system_user_id", "user_id", "valid_from", "valid_to",
+        (F.datediff("valid_to", "valid_from") + 1).cast("int").alias("days"))
 
 
 def licence_state_as_of(tables: Tables, settings: Settings, day) -> DataFrame:

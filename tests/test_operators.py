@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from auditlens.operators.history import runs_of_days
+from auditlens.operators.history import count_by_day, merge_spans, runs_of_days
 from auditlens.operators.ordered import neighbour_times, running_row_number, running_starts
 from auditlens.operators.pairs import co_membership
 
@@ -89,3 +89,26 @@ def test_runs_of_days(spark):
     df = spark.createDataFrame([("x", d) for d in days], "k string, d date")
     got = sorted((r.valid_from.day, r.valid_to.day, r.days) for r in runs_of_days(df, ["k"], "d").collect())
     assert got == [(1, 3, 3), (5, 6, 2), (9, 9, 1)]
+
+
+def test_spans_merge_and_count_by_day_as_their_days_do(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(120):
+        start = date(2024, 1, 1) + timedelta(days=rng.randrange(60))
+        rows.append((rng.choice("ab"), rng.randrange(8), rng.choice([None, 1, 2]), start, start + timedelta(days=rng.randrange(6))))
+    spans = spark.createDataFrame(rows, "g string, k int, v int, valid_from date, valid_to date")
+    days = {}
+    for g, k, v, start, end in rows:
+        for n in range((end - start).days + 1):
+            held = days.setdefault((start + timedelta(days=n), g), (set(), set()))
+            held[0].add(k)
+            held[1].update([v] if v else [])
+    got = count_by_day(spans, ["g"], {"ks": "k", "vs": "v"}, "day").collect()
+    assert sorted(map(tuple, got)) == sorted((*key, len(ks), len(vs)) for key, (ks, vs) in days.items())
+
+    runs = merge_spans(spans, ["g", "k"]).collect()
+    covered = [(r.valid_from + timedelta(days=n), r.g, r.k) for r in runs for n in range((r.valid_to - r.valid_from).days + 1)]
+    assert sorted(covered) == sorted((*key, k) for key, (ks, _) in days.items() for k in ks)
+    ends = {(r.g, r.k, r.valid_to + timedelta(days=1)) for r in runs}
+    assert not ends & {(r.g, r.k, r.valid_from) for r in runs}
