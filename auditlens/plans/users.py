@@ -20,17 +20,18 @@ from auditlens.functions.time import day_of
 from auditlens.operators.history import (
     anchor_current,
     clamp_intervals,
+    count_by_day,
     expand_days,
     flag_day,
     keep_one_per_day,
     merge_spans,
     opening_state,
-    runs_of_days,
     seed_unchanged,
     validity_intervals,
 )
 from auditlens.operators.ordered import running_row_number
 from auditlens.plans.common import as_of_date, distinct_events, log_start, resolve_as_of
+from auditlens.session import materialize
 from auditlens.sources.tables import Tables
 
 LICENSED, UNLICENSED = "Licenced", "Unlicenced"
@@ -185,15 +186,11 @@ def licence_state_as_of(tables: Tables, settings: Settings, day) -> DataFrame:
 
 def daily_licence_counts(tables: Tables, settings: Settings) -> DataFrame:
     """Licensed e-mails and accounts per day, with e-mails granted and revoked that day."""
-    daily = users_daily(tables, settings)
-    counts = daily.groupBy("view_date").agg(
-        F.count_distinct("user_email").alias("licensed_emails"),
-        F.count_distinct("user_id").alias("licensed_accounts"),
-    )
-    emails = daily.select("user_email", "view_date").distinct()
+    held = materialize(licence_intervals(tables, settings))
+    counts = count_by_day(held, [], {"licensed_emails": "user_email", "licensed_accounts": "user_id"}, "view_date")
     # An e-mail is granted on day d when it is licensed on d but not on d - 1;
     # revoked on d when licensed on d - 1 but not on d (counted on days present).
-    runs = runs_of_days(emails, ["user_email"], "view_date")
+    runs = held.select("user_email", "valid_from", "valid_to").distinct()
     granted = runs.groupBy(F.col("valid_from").alias("view_date")).agg(F.count(F.lit(1)).alias("granted"))
     revoked = runs.groupBy(F.date_add("valid_to", 1).alias("view_date")).agg(F.count(F.lit(1)).alias("revoked"))
     out = counts.join(granted, "view_date", "left").join(revoked, "view_date", "left")
