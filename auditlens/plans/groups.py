@@ -24,15 +24,17 @@ from auditlens.functions.text import domain_of, has_delimiter
 from auditlens.functions.time import day_of
 from auditlens.operators.history import (
     clamp_intervals,
+    count_by_day,
     expand_days,
     keep_one_per_day,
+    merge_spans,
     opening_state,
-    runs_of_days,
     seed_unchanged,
     validity_intervals,
 )
 from auditlens.operators.ordered import running_row_number
 from auditlens.plans.common import as_of_date, distinct_events, log_start
+from auditlens.session import materialize
 from auditlens.sources.tables import Tables
 
 ADDED, REMOVED = "ADDED", "REMOVED"
@@ -120,17 +122,21 @@ def calendar_start(end: date, settings: Settings) -> F.Column:
     return F.add_months(F.lit(end), -settings.group_lookback_months)
 
 
-def user_groups_daily(tables: Tables, settings: Settings) -> DataFrame:
-    """Daily memberships over the lookback calendar, last change of a day winning."""
-    end = as_of_date(tables, settings)
+def membership_spans(tables: Tables, settings: Settings, end: date) -> tuple[DataFrame, DataFrame]:
+    """(membership spans of every key, last change of a day winning; all identities of every key)."""
     changes = membership_changes(tables, settings)
     kept = keep_one_per_day(
         changes, KEY, "change_date",
         [F.col("change_time").desc(), F.col("origin").desc(), F.col("event_id").desc_nulls_last()],
     )
     identities = changes.select(*IDENTITY).distinct()
-    spans = validity_intervals(kept, KEY, "change_date", end).filter(F.col("update_type") == ADDED)
-    return membership_days(spans, identities, settings, end)
+    return validity_intervals(kept, KEY, "change_date", end).filter(F.col("update_type") == ADDED), identities
+
+
+def user_groups_daily(tables: Tables, settings: Settings) -> DataFrame:
+    """Daily memberships over the lookback calendar, last change of a day winning."""
+    end = as_of_date(tables, settings)
+    return membership_days(*membership_spans(tables, settings, end), settings, end)
 
 
 def membership_days(spans: DataFrame, identities: DataFrame, settings: Settings, end: date) -> DataFrame:
@@ -172,15 +178,15 @@ def user_groups_daily_as_written(tables: Tables, settings: Settings) -> DataFram
 
 def membership_intervals(tables: Tables, settings: Settings) -> DataFrame:
     """Unbroken runs of membership days per identity and group."""
-    return runs_of_days(user_groups_daily(tables, settings), IDENTITY, "view_date").select(
-        *IDENTITY, "valid_from", "valid_to", "days"
-    )
+    end = as_of_date(tables, settings)
+    spans, identities = membership_spans(tables, settings, end)
+    runs = merge_spans(clamp_intervals(spans, calendar_start(end, settings), end), KEY)
+    return runs.join(identities, KEY).select(
+        *IDENTITY, "valid_from", "valid_to", (F.datediff("valid_to", "valid_from") + 1).cast("int").alias("days"))
 
 
 def group_size_daily(tables: Tables, settings: Settings) -> DataFrame:
     """Members, accounts and group ids per group name and day."""
-    return user_groups_daily(tables, settings).groupBy("view_date", "group_name").agg(
-        F.count_distinct("user_email").alias("members"),
-        F.count_distinct("user_id").alias("accounts"),
-        F.count_distinct("group_id").alias("group_ids"),
-    )
+    held = materialize(membership_intervals(tables, settings))
+    return count_by_day(
+        held, ["group_name"], {"members": "user_email", "accounts": "user_id", "group_ids": "group_id"}, "view_date")
