@@ -61,7 +61,9 @@ def merge_sessions(
     touched = [r[BUCKET] for r in _with_bucket(batch, tables, buckets).select(BUCKET).distinct().collect()]
     if not touched:
         return
-    log = _with_bucket(landed(spark, log_store), tables, buckets).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    log = landed(spark, log_store)
+    if len(touched) < buckets:
+        log = _with_bucket(log, tables, buckets).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
     rows = event_sessions(tables.with_table("historical_events", log), settings)
     rows = rows.withColumn(BUCKET, _email_bucket(F.col("user_email"), buckets))
     (
