@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from auditlens.operators.history import count_by_day, merge_spans, runs_of_days
 from auditlens.operators.ordered import neighbour_times, running_row_number, running_starts
 from auditlens.operators.pairs import co_membership
+from auditlens.plans.learning import best_related
 
 
 def _random_events(spark, seed: int, n: int = 400):
@@ -82,6 +83,24 @@ def test_co_membership_is_exact_with_heavy_members(spark):
         assert got == want
 
 
+def test_best_related_workbooks_equal_sums_over_all_pairs(spark):
+    rng = random.Random(5)
+    opened = {p: set(rng.sample(range(100, 130), rng.randrange(1, 12))) for p in range(25)}
+    sim = {(a, b): rng.randrange(1, 9) / 8 for a in range(100, 130) for b in range(100, 130) if a != b and rng.random() < 0.3}
+    seen = spark.createDataFrame([(p, w) for p, ws in opened.items() for w in ws], "system_user_id long, workbook_id long")
+    related = spark.createDataFrame([(a, b, s, b % 3 / 64) for (a, b), s in sim.items()], "src long, dst long, sim double, bonus double")
+    best = best_related(seen, related, workbooks=30, top_n=4, cells=200).collect()
+    # Each of the five blocks returns at most four workbooks of a person, not every related one.
+    assert len(best) <= 25 * 5 * 4
+    got, want = defaultdict(list), defaultdict(list)
+    for person, workbook, score in best:
+        got[person].append((-score, workbook))
+    for person, ws in opened.items():
+        totals = {b: sum(sim.get((a, b), 0) for a in ws) for b in set(range(100, 130)) - ws}
+        want[person] = sorted((-(t + b % 3 / 64), b) for b, t in totals.items() if t)[:4]
+    assert {p: sorted(rows)[:4] for p, rows in got.items()} == {p: rows for p, rows in want.items() if rows}
+
+
 def test_runs_of_days(spark):
     from datetime import date
 
