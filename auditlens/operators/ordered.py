@@ -87,6 +87,7 @@ def running_starts(
     bucket_seconds: int,
     count_col: str = "start_count",
     start_col: str = "start_time",
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Running count of start rows per ``key`` up to each row's ``ts``, ties included.
 
@@ -95,6 +96,9 @@ def running_starts(
     ``start_col`` is the earliest time among the key's rows with the same count:
     the latest start at or before the row, or the key's first time while no
     start has happened yet.
+
+    ``known`` continues keys from earlier rows that are not in ``df``: it holds
+    ``key`` with the ``count_col`` and ``start_col`` of its latest one.
     """
     df, k = _key_pair(df, key, "rk")
     df = df.withColumn("_is_start", is_start).withColumn(BUCKET, time_bucket(ts, bucket_seconds))
@@ -108,6 +112,11 @@ def running_starts(
     summary = df.groupBy(*k, BUCKET).agg(
         F.count(start_ts).alias("_n"), F.max(start_ts).alias("_last_start"), F.min(ts).alias("_first")
     )
+    if known is not None:
+        # Earlier rows stand for one more bucket, before all others.
+        summary = summary.unionByName(_key_pair(known, key, "rk")[0].select(
+            *k, F.lit(-2**63).cast("long").alias(BUCKET), F.col(count_col).alias("_n"),
+            F.when(F.col(count_col) > 0, F.col(start_col)).alias("_last_start"), F.col(start_col).alias("_first")))
     before = Window.partitionBy(*k).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*k)
     summary = summary.select(

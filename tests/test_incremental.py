@@ -25,6 +25,28 @@ def test_sessions_merge_in_batches_and_replay(spark, data_dir, scratch):
     assert sorted(inc.read_sessions(spark, f"{scratch}/sessions").collect()) == want
 
 
+def test_sessions_continue_without_rewriting_earlier_months(spark, data_dir, scratch):
+    location = f"{data_dir}/sf0.001"
+    tables = Tables(spark, location)
+    log = tables.historical_events
+    cuts = [-1, *log.approxQuantile("id", [0.3, 0.6, 0.8], 0.0), 1e18]
+
+    def january():
+        return sorted(f for f in spark.read.parquet(f"{scratch}/sessions/rows").inputFiles() if "month=2024-01" in f)
+
+    for i, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        batch = log.filter((F.col("id") > low) & (F.col("id") <= high))
+        inc.merge_sessions(tables, DEFAULT, batch, i, f"{scratch}/log", f"{scratch}/sessions", buckets=4)
+        first = january() if i == 0 else first
+    assert january() == first
+    want = sorted(jobs.event_sessions(spark, location).collect())
+    assert sorted(inc.read_sessions(spark, f"{scratch}/sessions").collect()) == want
+    # A batch that comes again, and one with rows of every month.
+    inc.merge_sessions(tables, DEFAULT, batch, 3, f"{scratch}/log", f"{scratch}/sessions", buckets=4)
+    inc.merge_sessions(tables, DEFAULT, log.filter("id % 50 = 0"), 4, f"{scratch}/log", f"{scratch}/sessions", buckets=4)
+    assert sorted(inc.read_sessions(spark, f"{scratch}/sessions").collect()) == want
+
+
 def test_quarantine_passes_each_id_once(spark, data_dir, scratch):
     location = f"{data_dir}/odd"
     tables = Tables(spark, location)
