@@ -13,12 +13,22 @@ from auditlens.config import Settings
 from auditlens.functions.time import day_of
 from auditlens.plans.content import content_map
 from auditlens.plans.events import access_events, event_sessions
-from auditlens.plans.groups import group_domain_map, user_groups_daily
-from auditlens.plans.common import shared
-from auditlens.plans.users import user_directory, users_daily
+from auditlens.plans.groups import group_domain_map, membership_intervals, user_groups_daily
+from auditlens.plans.common import as_of_date, shared
+from auditlens.plans.users import (
+    licence_intervals,
+    licensed_days,
+    licensed_people,
+    licensed_spans,
+    user_directory,
+    users_daily,
+)
 from auditlens.sources.tables import Tables
 
 
+DIRECTORY_COLUMNS = ["friendly_name", "groups_count", "user_create_date", "user_update_date", "user_last_login"]
+
+
 def group_history(tables: Tables, settings: Settings) -> DataFrame:
     """Daily memberships with the group's current name and department."""
     domains = F.broadcast(
@@ -68,23 +78,40 @@ def events_with_sources(tables: Tables, settings: Settings) -> DataFrame:
         "datasource_id", "datasource_name")
 
 
-def licensed_person_days(tables: Tables, settings: Settings) -> DataFrame:
-    """Distinct (system_user_id, view_date) holding a licence."""
-    return shared(tables, settings, users_daily).select("system_user_id", "view_date").distinct()
+def on_days_of(days: DataFrame, spans: DataFrame, day: str, how: str = "inner") -> DataFrame:
+    """``days`` joined to the spans of the same system user that hold their ``day``."""
+    spans = spans.withColumnRenamed("system_user_id", "_person")
+    holds = (F.col("system_user_id") == F.col("_person")) & F.col(day).between(F.col("valid_from"), F.col("valid_to"))
+    return days.join(spans, holds, how)
 
 
 def events_with_users(tables: Tables, settings: Settings) -> DataFrame:
     """Sessionized events marked with whether their person held a licence that day."""
-    days = licensed_person_days(tables, settings).select(
-        "system_user_id", F.col("view_date").alias("event_date"), F.lit(True).alias("_licensed")
-    )
     ev = event_sessions(tables, settings).select("event_id", "system_user_id", "user_id", "event_date", "event_type")
-    return ev.join(days, ["system_user_id", "event_date"], "left").select(
+    # The runs of one person never overlap, so no event is repeated.
+    return on_days_of(ev, licensed_people(tables, settings), "event_date", "left").select(
         "event_id", "system_user_id", "user_id", "event_date", "event_type",
-        F.coalesce("_licensed", F.lit(False)).alias("licensed_that_day"),
+        F.col("_person").isNotNull().alias("licensed_that_day"),
     )
 
 
+def member_spans(tables: Tables, settings: Settings) -> DataFrame:
+    """The spans (system_user_id, group_name, group_domain, valid_from, valid_to) of ``users_with_groups`` with a group.
+
+    Licence and membership spans of an account are cut to the days they share,
+    so neither is expanded into days. Spans may overlap.
+    """
+    licences = licence_intervals(tables, settings).select("user_id", "system_user_id", "valid_from", "valid_to")
+    groups = membership_intervals(tables, settings).select(
+        F.col("user_id").alias("_account"), "group_name", "group_id", F.col("valid_from").alias("_from"),
+        F.col("valid_to").alias("_to")).distinct()
+    domains = F.broadcast(group_domain_map(tables, settings).select("group_id", "group_domain"))
+    both = (F.col("user_id") == F.col("_account")) & (F.col("valid_from") <= F.col("_to")) & (F.col("_from") <= F.col("valid_to"))
+    return licences.join(groups, both).join(domains, "group_id", "left").select(
+        "system_user_id", "group_name", "group_domain", F.greatest("valid_from", "_from").alias("valid_from"),
+        F.least("valid_to", "_to").alias("valid_to"))
+
+
 def users_with_groups(tables: Tables, settings: Settings) -> DataFrame:
     """Licensed user-days joined to the same day's memberships, one row per membership."""
     domains = F.broadcast(group_domain_map(tables, settings).select("group_id", "group_domain"))

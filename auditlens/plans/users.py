@@ -151,7 +151,11 @@ def users_daily(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def licensed_days(spans: DataFrame, identities: DataFrame, settings: Settings, end: date) -> DataFrame:
-    """One row per day and identity of every licensed span (user_email, valid_from, valid_to) up to ``end``."""
+    """One row per day and identity of every licensed span (user_email, valid_from, valid_to) up to ``end``.
+
+    Further columns of ``identities`` come last.
+    """
+    more = [c for c in identities.columns if c not in USERS_DAILY_COLUMNS]
     lowest = identities.groupBy("user_email").agg(F.min("user_id").alias("_lowest_user"))
     spans = clamp_intervals(spans, settings.licence_calendar_start, end).select("user_email", "valid_from", "valid_to")
     rows = expand_days(
@@ -162,7 +166,7 @@ def licensed_days(spans: DataFrame, identities: DataFrame, settings: Settings, e
     flag = flag_day(F.col("view_date"), end, F.col("user_id"), F.col("_lowest_user"))
     return rows.select(
         "view_date", F.lit(LICENSED).alias("licence_status"), "user_email", "system_user_id", "user_id",
-        flag.alias("current_date_flag")
+        flag.alias("current_date_flag"), *more
     )
 
 
@@ -176,6 +180,11 @@ def licence_intervals(tables: Tables, settings: Settings) -> DataFrame:
         (F.datediff("valid_to", "valid_from") + 1).cast("int").alias("days"))
 
 
+def licensed_people(tables: Tables, settings: Settings) -> DataFrame:
+    """Unbroken runs of licensed days per system user, whatever their e-mails and accounts."""
+    return merge_spans(licence_intervals(tables, settings), ["system_user_id"])
+
+
 def licence_state_as_of(tables: Tables, settings: Settings, day) -> DataFrame:
     """Who held a licence on ``day``, with the first day of their current run."""
     runs = licence_intervals(tables, settings).filter(
