@@ -43,14 +43,11 @@ def group_history(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def user_history(tables: Tables, settings: Settings) -> DataFrame:
-    """Licensed user-days with the account's directory entry."""
-    directory = user_directory(tables, settings).select(
-        "user_id", "friendly_name", "groups_count", "user_create_date", "user_update_date", "user_last_login"
-    )
-    return users_daily(tables, settings).join(directory, "user_id", "left").select(
-        "view_date", "licence_status", "user_email", "system_user_id", "user_id", "current_date_flag",
-        "friendly_name", "groups_count", "user_create_date", "user_update_date", "user_last_login",
-    )
+    """Licensed user-days with the account's directory entry, which is found before the days are written out."""
+    directory = user_directory(tables, settings).select("user_id", *DIRECTORY_COLUMNS)
+    end = as_of_date(tables, settings)
+    spans, identities = licensed_spans(tables, settings, end)
+    return licensed_days(spans, identities.join(directory, "user_id", "left"), settings, end)
 
 
 def events_with_content(tables: Tables, settings: Settings) -> DataFrame:

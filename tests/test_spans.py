@@ -16,3 +16,9 @@ def test_no_history_is_expanded_into_days(spark, data_dir, monkeypatch, plan):
     monkeypatch.setattr(users, "expand_days", None)
     monkeypatch.setattr(groups, "expand_days", None)
     assert plan(Tables(spark, f"{data_dir}/sf0.001"), DEFAULT).count() > 0
+
+
+def test_directory_entries_are_found_before_days_are_written_out(spark, data_dir):
+    rows = model.user_history(Tables(spark, f"{data_dir}/sf0.001"), DEFAULT)
+    steps = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.index("Generate explode") < steps.index("Join")
