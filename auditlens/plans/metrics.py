@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from auditlens.config import Settings
 from auditlens.functions.time import month_start, week_start
-from auditlens.plans.common import as_of_date, log_start, period_start, shared
+from auditlens.plans.common import as_of_date, log_start, period_start, periods_of_spans, shared
 from auditlens.plans.content import content_map
 from auditlens.plans.events import access_events, access_kinds, access_rows, sessionized_events
-from auditlens.plans.model import domain_audience, users_with_groups
-from auditlens.plans.users import users_daily
+from auditlens.plans.model import domain_audience, on_days_of, users_with_groups
+from auditlens.plans.users import licensed_people, users_daily
+from auditlens.session import materialize
 from auditlens.sources.tables import Tables
 
 
@@ -65,15 +66,13 @@ def access_count(tables: Tables, settings: Settings, by: tuple[str, ...] = (), p
 
 def engagement_pct(tables: Tables, settings: Settings) -> DataFrame:
     """Monthly share of licensed people who accessed content on a licensed day."""
-    licensed = shared(tables, settings, users_daily).select("system_user_id", "view_date").distinct()
-    active = _person_days(access_rows(tables, settings)).select(
-        "system_user_id", F.col("event_date").alias("view_date")
-    )
-    engaged = licensed.join(active, ["system_user_id", "view_date"], "left_semi")
-    den = licensed.groupBy(month_start("view_date").alias("month")).agg(
+    licensed = materialize(licensed_people(tables, settings))
+    active = access_rows(tables, settings).select("system_user_id", "event_date").distinct()
+    engaged = on_days_of(active, licensed, "event_date")
+    den = periods_of_spans(licensed, "month").groupBy(F.col("in_period.period_start").alias("month")).agg(
         F.count_distinct("system_user_id").alias("licensed_users")
     )
-    num = engaged.groupBy(month_start("view_date").alias("month")).agg(
+    num = engaged.groupBy(month_start("event_date").alias("month")).agg(
         F.count_distinct("system_user_id").alias("engaged_users")
     )
     out = den.join(num, "month", "left").withColumn("engaged_users", F.coalesce("engaged_users", F.lit(0)))
