@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.config import Settings
-from auditlens.functions.time import month_start, week_start
-from auditlens.plans.common import period_start, shared
+from auditlens.functions.time import month_start
+from auditlens.plans.common import period_start, periods_of_spans, shared
 from auditlens.plans.content import content_map
 from auditlens.plans.events import access_kinds, access_rows, sessionized_events
-from auditlens.plans.model import domain_audience, users_with_groups
-from auditlens.plans.users import users_daily
+from auditlens.plans.model import domain_audience, member_spans, on_days_of
+from auditlens.plans.users import licensed_people, users_daily
 from auditlens.session import materialize
 from auditlens.sources.tables import Tables
 
@@ -56,19 +56,21 @@ def engagement_breakdown(tables: Tables, settings: Settings) -> DataFrame:
     engaged if they accessed content on a day on which they were licensed and,
     for a department or group, its member.
     """
-    active = access_rows(tables, settings).select(
-        "system_user_id", F.col("event_date").alias("view_date"), F.lit(True).alias("active")).distinct()
-    member_days = users_with_groups(tables, settings).select("view_date", "system_user_id", "group_name", "group_domain")
-    cells = member_days.join(active, ["system_user_id", "view_date"], "left").groupBy(
-        "system_user_id", "group_name", "group_domain", week_start("view_date"), month_start("view_date")
-    ).agg(F.min("view_date").alias("day"), F.bool_or(F.coalesce("active", F.lit(False))).alias("active"))
-    levels = F.array(*[F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in (
-        ("all", F.lit(None).cast("string")), ("department", F.col("group_domain")), ("group", F.col("group_name")))])
-    named = cells.select("system_user_id", "day", "active", F.inline(levels)).filter(
-        (F.col("level") == "all") | F.col("name").isNotNull())
-    people = _in_periods(named, "day", "week", "month", "quarter", "all").groupBy(
-        "in_period", "level", "name", "system_user_id").agg(F.bool_or("active").alias("active"))
-    counted = people.filter(F.col("system_user_id").isNotNull()).groupBy("in_period", "level", "name").agg(
+    periods = ("week", "month", "quarter", "all")
+    everyone = licensed_people(tables, settings).select(
+        "system_user_id", F.lit("all").alias("level"), F.lit(None).cast("string").alias("name"), "valid_from", "valid_to")
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), F.col(name).alias("name")) for level, name in (
+        ("department", "group_domain"), ("group", "group_name"))])
+    members = member_spans(tables, settings).select("system_user_id", F.inline(levels), "valid_from", "valid_to").filter(
+        F.col("name").isNotNull())
+    spans = materialize(everyone.unionByName(members))
+    active = access_rows(tables, settings).select("system_user_id", "event_date").distinct()
+    on_days = on_days_of(active, spans, "event_date").select("system_user_id", "level", "name", "event_date").distinct()
+    key = ["in_period", "level", "name", "system_user_id"]
+    people = periods_of_spans(spans, *periods).select(*key, F.lit(False).alias("active")).unionByName(
+        _in_periods(on_days, "event_date", *periods).select(*key, F.lit(True).alias("active"))
+    ).groupBy(*key).agg(F.bool_or("active").alias("active"))
+    counted = people.groupBy("in_period", "level", "name").agg(
         F.count(F.lit(1)).alias("members"), F.count_if("active").alias("engaged"))
     return counted.select("in_period.*", "level", "name", "members", "engaged",
                           _percent("engaged", "members").alias("engagement_pct"))
