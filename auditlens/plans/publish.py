@@ -157,9 +157,12 @@ def extract_rows(tables: Tables, settings: Settings) -> DataFrame:
     Licences and departments are reduced to one row per person and day before
     they meet the events, so no event is repeated.
     """
-    members = model.users_with_groups(tables, settings).filter(F.col("system_user_id").isNotNull())
-    people = members.groupBy("system_user_id", F.col("view_date").alias("event_date")).agg(
-        F.array_sort(F.collect_set("group_domain")).alias("departments"))
+    active = events.access_events(tables, settings).select(
+        "system_user_id", F.col("event_time").cast("date").alias("event_date")).distinct()
+    licences = users.licensed_people(tables, settings).withColumn("group_domain", F.lit(None).cast("string"))
+    departments = model.member_spans(tables, settings).filter(F.col("group_domain").isNotNull()).select(*licences.columns)
+    people = model.on_days_of(active, licences.unionByName(departments), "event_date").groupBy(
+        "system_user_id", "event_date").agg(F.array_sort(F.collect_set("group_domain")).alias("departments"))
     folders = content.content_map(tables, settings).select("project_id", "project_domain", "project_sub_domain")
     rows = events.event_sessions(tables, settings).join(folders, "project_id", "left").join(
         people, ["system_user_id", "event_date"], "left")

@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from auditlens.config import DEFAULT
-from auditlens.plans import breakdowns, groups, metrics, model, users
+from auditlens.plans import breakdowns, groups, metrics, model, publish, users
 from auditlens.sources.tables import Tables
 
 
 @pytest.mark.parametrize("plan", [
     model.events_with_users, metrics.engagement_pct, breakdowns.engagement_breakdown,
+    publish.extract_rows,
 ], ids=lambda plan: plan.__name__)
 def test_no_history_is_expanded_into_days(spark, data_dir, monkeypatch, plan):
     monkeypatch.setattr(users, "expand_days", None)
