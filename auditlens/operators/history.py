@@ -57,11 +57,18 @@ def expand_days(df: DataFrame, out_col: str, partition_keys: list[str] | None =
     """One row per day of each [valid_from, valid_to] interval (both ends included).
 
     The interval table is small and would be packed into few tasks, while its
-    expansion is large, so it is spread by key first.
+    expansion is large, so it is dealt out first: by month, so that a day's rows
+    are in few tasks and can be written by day without another shuffle, and
+    within a month by ``partition_keys``.
     """
     if partition_keys:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartition(n, *partition_keys)
+        shares = max(1, n // 12)
+        month = F.explode(F.sequence(F.trunc("valid_from", "month"), F.trunc("valid_to", "month"), F.expr("interval 1 month")))
+        df = df.withColumn("_month", month).withColumns({
+            "valid_from": F.greatest("valid_from", "_month"), "valid_to": F.least("valid_to", F.last_day("_month"))})
+        place = (F.year("_month") * 12 + F.month("_month")) * shares + F.pmod(F.xxhash64(*partition_keys), F.lit(shares))
+        df = df.repartitionById(n, F.pmod(place, F.lit(n)).cast("int")).drop("_month")
     return df.withColumn(out_col, F.explode(F.sequence("valid_from", "valid_to"))).drop("valid_from", "valid_to")
 
 

@@ -46,7 +46,10 @@ def register_views(tables: Tables, settings: Settings, prefix: str = "") -> Data
 
 
 def _write(df: DataFrame, path: str, day: str | None) -> None:
-    if day:
+    if day == "view_date":
+        # Histories come dealt out by month, so each day is in few tasks already.
+        df.write.mode("overwrite").partitionBy(day).parquet(path)
+    elif day:
         # Rebalancing keeps each day's files few and splits a day too large for one task.
         df.hint("rebalance", day).write.mode("overwrite").partitionBy(day).parquet(path)
     else:

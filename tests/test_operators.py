@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from auditlens.operators.history import count_by_day, merge_spans, runs_of_days
+from auditlens.operators.history import count_by_day, expand_days, merge_spans, runs_of_days
 from auditlens.operators.ordered import neighbour_times, running_row_number, running_starts
 from auditlens.operators.pairs import co_membership
 from auditlens.plans.learning import best_related
@@ -131,3 +131,20 @@ def test_spans_merge_and_count_by_day_as_their_days_do(spark):
     assert sorted(covered) == sorted((*key, k) for key, (ks, _) in days.items() for k in ks)
     ends = {(r.g, r.k, r.valid_to + timedelta(days=1)) for r in runs}
     assert not ends & {(r.g, r.k, r.valid_from) for r in runs}
+
+
+def test_days_of_spans_are_dealt_out_by_month(spark):
+    rng = random.Random(3)
+    spans = []
+    for key in range(60):
+        start = date(2024, 1, 1) + timedelta(days=rng.randrange(300))
+        spans.append((key, start, start + timedelta(days=rng.randrange(90))))
+    df = spark.createDataFrame(spans, "k long, valid_from date, valid_to date")
+    rows = expand_days(df, "day", ["k"]).select("k", "day", F.spark_partition_id().alias("task")).collect()
+    want = [(k, first + timedelta(days=n)) for k, first, last in spans for n in range((last - first).days + 1)]
+    assert sorted((r.k, r.day) for r in rows) == want
+    shares = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 12)
+    tasks = defaultdict(set)
+    for r in rows:
+        tasks[r.day].add(r.task)
+    assert max(map(len, tasks.values())) <= shares
