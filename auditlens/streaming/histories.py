@@ -126,7 +126,11 @@ def advance(h: History, tables: Tables, settings: Settings, store: str, run: dat
         known = F.lit(True)
         for column in h.key:
             known = known & F.col(column).isNotNull()
-        changes = h.changes(tables.with_table("historical_events", fresh), settings).filter(known)
+        # The people are many and a run's changes few: broadcast, all people would pass through the driver in every run.
+        read = tables.with_table("historical_events", fresh)
+        for people in ("hist_users", "system_users"):
+            read = read.with_table(people, tables.table(people).hint("merge"))
+        changes = h.changes(read, settings).filter(known)
         _write(changes.select("event_id", "change_time", "change_date", h.state, *h.identity), store, "changes", run)
         log = _stored(spark, store, "changes", _change_schema(h), run)
         touched = log.filter(F.col("run") == F.lit(run)).select(*h.key).distinct()

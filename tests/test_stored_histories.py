@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, time
 
 import pytest
@@ -43,6 +44,21 @@ def test_runs_add_up_and_can_be_restarted(spark, data_dir, scratch, name, extrac
     assert sorted(read(tables, DEFAULT, store).collect()) == _at_once(plan, tables, nights[-1])
 
 
+@pytest.mark.parametrize("name", ["licences"])
+def test_a_run_does_not_broadcast_all_people(spark, data_dir, scratch, name):
+    history, plans = BATCH[name][0], []
+
+    def changes(tables, settings):
+        rows = history.changes(tables, settings)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    tables, store, night = Tables(spark, f"{data_dir}/sf0.001"), f"{scratch}/store", date(2025, 1, 1)
+    histories.start(spark, history, store)
+    histories.advance(replace(history, changes=changes), tables, DEFAULT, store, night, _up_to(tables, night))
+    assert plans[0].count("SortMergeJoin") == 2
+
+
 def test_a_run_rewrites_only_the_keys_it_changes(spark, scratch):
     # Made-up people: Ann and Bob share an e-mail, Cy never changes, Di loses her licence on the last day.
     t0 = datetime(2024, 1, 1)
