@@ -15,7 +15,7 @@ from auditlens.config import Settings
 from auditlens.functions.time import month_start
 from auditlens.plans.common import period_start, periods_of_spans, shared
 from auditlens.plans.content import content_map
-from auditlens.plans.events import access_kinds, access_rows, sessionized_events
+from auditlens.plans.events import access_kinds, access_rows, acted_events, sessionize
 from auditlens.plans.model import domain_audience, member_spans, on_days_of
 from auditlens.plans.users import licensed_people, users_daily
 from auditlens.session import materialize
@@ -177,9 +177,13 @@ def workbook_penetration(tables: Tables, settings: Settings) -> DataFrame:
 def user_activity_by_period(tables: Tables, settings: Settings) -> DataFrame:
     """Accesses, sessions and active days of each licensed person per week, month and quarter, idle people included."""
     periods, key = ("week", "month", "quarter"), ["in_period", "system_user_id"]
-    days = shared(tables, settings, users_daily).select("system_user_id", "view_date").distinct()
-    licensed = _in_periods(days, "view_date", *periods).groupBy(*key).agg(F.count(F.lit(1)).alias("licensed_days"))
-    events = access_kinds(shared(tables, settings, sessionized_events), settings)
+    # A person's spans don't overlap, so their days add up.
+    licensed = periods_of_spans(licensed_people(tables, settings), *periods).groupBy(*key).agg(
+        F.sum(F.datediff("valid_to", "valid_from") + 1).alias("licensed_days"))
+    # Content plays no part, so sessions are numbered over the actors' columns alone.
+    acted = acted_events(tables, settings).select(
+        "event_id", "system_user_id", "user_email", "event_type_id", "event_type", "event_time")
+    events = access_kinds(sessionize(acted, settings), settings)
     is_access = F.col("access_kind").isNotNull()
     sessions = events.groupBy("system_user_id", "event_date", "login_count").agg(
         F.count_if(is_access).alias("accesses"), F.max(F.when(is_access, F.col("event_time"))).alias("last_access"))

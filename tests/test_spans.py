@@ -11,7 +11,7 @@ from auditlens.sources.tables import Tables
 
 @pytest.mark.parametrize("plan", [
     model.events_with_users, metrics.engagement_pct, breakdowns.engagement_breakdown,
-    publish.extract_rows,
+    breakdowns.user_activity_by_period, publish.extract_rows,
 ], ids=lambda plan: plan.__name__)
 def test_no_history_is_expanded_into_days(spark, data_dir, monkeypatch, plan):
     monkeypatch.setattr(users, "expand_days", None)
