@@ -45,15 +45,28 @@ def register_views(tables: Tables, settings: Settings, prefix: str = "") -> Data
     return spark.createDataFrame(rows, "view_name string, partition_column string")
 
 
+# Columns with nearly as many values as a day has rows: a dictionary of them only adds to the file.
+VARIED_COLUMNS = [
+    "event_id", "event_time", "prev_event_time", "next_event_time", "system_user_id", "user_id", "user_email",
+    "user_create_date", "user_update_date", "user_last_login",
+]
+# Version 2 pages store ids, times and sorted texts as differences from the row before.
+FILE_OPTIONS = {
+    "compression": "zstd", "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{column}": "false" for column in VARIED_COLUMNS},
+}
+
+
 def _write(df: DataFrame, path: str, day: str | None) -> None:
-    if day == "view_date":
-        # Histories come dealt out by month, so each day is in few tasks already.
-        df.write.mode("overwrite").partitionBy(day).parquet(path)
-    elif day:
+    if day and day != "view_date":
         # Rebalancing keeps each day's files few and splits a day too large for one task.
-        df.hint("rebalance", day).write.mode("overwrite").partitionBy(day).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
+        # Histories come dealt out by month, so each day is in few tasks already.
+        df = df.hint("rebalance", day)
+    if day:
+        # A history repeats its people every day; in order of accounts they take the least space.
+        df = df.sortWithinPartitions(day, *[c for c in ("user_id",) if c in df.columns])
+    writer = df.write.mode("overwrite").options(**FILE_OPTIONS)
+    (writer.partitionBy(day) if day else writer).parquet(path)
 
 
 def publish(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -46,6 +47,15 @@ def test_clean_and_quarantined_events_cover_the_log(spark, data_dir, scratch):
     assert len(clean) + len(bad) == len(log) and {*clean, *bad} == log and bad
 
 
+def test_a_days_people_are_stored_compactly_in_order_of_accounts(spark, data_dir, scratch):
+    jobs.publish_users_daily(spark, f"{data_dir}/sf0.001", out_dir=scratch)
+    files = list(Path(scratch).glob("runs/*/users_daily/view_date=2024-06-03/*.parquet"))
+    assert files and all(".zstd." in file.name for file in files)
+    for file in files:
+        accounts = [r["user_id"] for r in spark.read.parquet(str(file)).collect()]
+        assert accounts == sorted(accounts)
+
+
 def test_registered_views_return_their_datasets(spark, data_dir):
     location = f"{data_dir}/sf0.001"
     names = [r.view_name for r in jobs.register_views(spark, location).collect()]
