@@ -91,6 +91,13 @@ def last_run(spark: SparkSession, store: str, before: date | None = None):
     return marks.agg(F.max("run").alias("run"), F.max("up_to").alias("up_to"), F.min("log_start").alias("log_start")).first()
 
 
+def _sorted_joins(tables: Tables, *names: str) -> Tables:
+    """``tables`` whose tables ``names`` are joined by sorting: they grow, and a broadcast would pass through the driver."""
+    for name in names:
+        tables = tables.with_table(name, tables.table(name).hint("merge"))
+    return tables
+
+
 def _timelines(changes: DataFrame, h: History) -> DataFrame:
     """The spans of every state of every key; the last one has no end.
 
@@ -126,14 +133,11 @@ def advance(h: History, tables: Tables, settings: Settings, store: str, run: dat
         known = F.lit(True)
         for column in h.key:
             known = known & F.col(column).isNotNull()
-        # The people are many and a run's changes few: broadcast, all people would pass through the driver in every run.
-        read = tables.with_table("historical_events", fresh)
-        for people in ("hist_users", "system_users"):
-            read = read.with_table(people, tables.table(people).hint("merge"))
+        read = _sorted_joins(tables.with_table("historical_events", fresh), "hist_users", "system_users")
         changes = h.changes(read, settings).filter(known)
         _write(changes.select("event_id", "change_time", "change_date", h.state, *h.identity), store, "changes", run)
         log = _stored(spark, store, "changes", _change_schema(h), run)
-        touched = log.filter(F.col("run") == F.lit(run)).select(*h.key).distinct()
+        touched = log.filter(F.col("run") == F.lit(run)).select(*h.key).distinct().hint("merge")
         rows = _timelines(log.drop("run").join(touched, list(h.key), "left_semi"), h)
         if keep_from is not None:
             rows = rows.filter(F.col("valid_to").isNull() | (F.col("valid_to") >= F.lit(keep_from)))
@@ -145,7 +149,7 @@ def advance(h: History, tables: Tables, settings: Settings, store: str, run: dat
 def _current(h: History, spark: SparkSession, store: str, run: date) -> tuple[DataFrame, DataFrame]:
     """(timelines, changes) as of a run: the newest timeline of every key, and all its identities."""
     rows = _stored(spark, store, "timelines", _timeline_schema(h), run)
-    newest = rows.groupBy(*h.key).agg(F.max("run").alias("run"))
+    newest = rows.groupBy(*h.key).agg(F.max("run").alias("run")).hint("merge")
     identities = _stored(spark, store, "changes", _change_schema(h), run).select(*h.identity).distinct()
     return rows.join(newest, [*h.key, "run"], "left_semi"), identities
 
@@ -192,11 +196,12 @@ def read_user_groups_daily(tables: Tables, settings: Settings, store: str) -> Da
     done = last_run(tables.spark, store)
     end, first_day = done["run"], F.lit(done["log_start"].date())
     spans, changed = _current(MEMBERSHIPS, tables.spark, store, end)
-    seeds = groups.current_memberships(tables, settings).join(changed.select(*groups.KEY).distinct(), groups.KEY, "left_anti")
+    members = groups.current_memberships(_sorted_joins(tables, "users", "system_users"), settings)
+    seeds = members.join(changed.select(*groups.KEY).distinct().hint("merge"), groups.KEY, "left_anti")
     stored = spans.filter(F.col("update_type") == groups.ADDED).select(
         *groups.KEY, F.coalesce("valid_from", first_day).alias("valid_from"),
         F.coalesce("valid_to", F.lit(end)).alias("valid_to"))
     spans = stored.unionByName(seeds.select(*groups.KEY).distinct().withColumns(
         {"valid_from": first_day, "valid_to": F.lit(end)}))
     identities = changed.unionByName(seeds.select(*MEMBERSHIPS.identity)).distinct()
-    return groups.membership_days(spans, identities, settings, end)
+    return groups.membership_days(spans, identities.hint("merge"), settings, end)

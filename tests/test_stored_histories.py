@@ -59,6 +59,33 @@ def test_a_run_does_not_broadcast_all_people(spark, data_dir, scratch, name):
     assert plans[0].count("SortMergeJoin") == 2
 
 
+def _broadcast_joins(rows) -> int:
+    return rows._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin")
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_a_run_does_not_broadcast_the_keys_it_changes(spark, data_dir, scratch, monkeypatch, name):
+    history, write, joins = BATCH[name][0], histories._write, {}
+
+    def planned(rows, store, part, run):
+        joins[part] = _broadcast_joins(rows)
+        write(rows, store, part, run)
+
+    tables, store, night = Tables(spark, f"{data_dir}/sf0.001"), f"{scratch}/store", date(2025, 1, 1)
+    histories.start(spark, history, store)
+    monkeypatch.setattr(histories, "_write", planned)
+    histories.advance(history, tables, DEFAULT, store, night, _up_to(tables, night))
+    assert joins["timelines"] == 0
+
+
+def test_reading_memberships_broadcasts_only_the_groups(spark, data_dir, scratch):
+    tables, store, night = Tables(spark, f"{data_dir}/sf0.001"), f"{scratch}/store", date(2025, 1, 1)
+    histories.start(spark, histories.MEMBERSHIPS, store)
+    histories.advance(histories.MEMBERSHIPS, tables, DEFAULT, store, night, _up_to(tables, night))
+    # Current memberships are read twice: for their spans and for their identities.
+    assert _broadcast_joins(histories.read_user_groups_daily(tables, DEFAULT, store)) == 2
+
+
 def test_a_run_rewrites_only_the_keys_it_changes(spark, scratch):
     # Made-up people: Ann and Bob share an e-mail, Cy never changes, Di loses her licence on the last day.
     t0 = datetime(2024, 1, 1)
